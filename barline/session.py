@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All market timestamps are UTC; hour truncation and date parts follow it."""
+    """All market timestamps are UTC; hour truncation and date parts follow it.
+
+    Panels carry dozens of series columns, and every null check over them
+    becomes an inferred constraint that Catalyst multiplies through each
+    projection and join; with 29 columns that inference dominates planning.
+    The filters themselves are unchanged, so it is switched off.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.constraintPropagation.enabled", "true") != "false":
+        spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
