@@ -51,3 +51,9 @@ def closes(spark: SparkSession, source_dir: str) -> DataFrame:
 def close_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours where all 29 close-or-value series are present, a column per series."""
     return P.complete_close_panel(wide(spark, source_dir))
+
+
+def closes_where_present(spark: SparkSession, source_dir: str, cols: list[str]) -> DataFrame:
+    """feed_id, ts and the named close columns on hours where all of them have values."""
+    closes = P.close_columns(wide(spark, source_dir))
+    return closes.select("feed_id", "ts", *[f"`{c}`" for c in cols]).dropna(how="any", subset=cols)
