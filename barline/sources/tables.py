@@ -23,12 +23,22 @@ from barline.session import cut_lineage
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds committed data: a visible file or partition folder.
+
+    Dynamic partition overwrite commits by moving partition folders into
+    place and writes no root marker, so visible entries are what counts;
+    staging folders start with a dot and are ignored.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath)) and bool(
-        fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
-    )
+    if not fs.exists(hpath):
+        return False
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not name.startswith((".", "_")):
+            return True
+    return False
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
