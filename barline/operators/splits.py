@@ -124,3 +124,42 @@ def fold_summary(rows: DataFrame, folds: DataFrame) -> DataFrame:
         .join(last, ["feed_id", "end"])
         .select("feed_id", "fold", "role", "first", "last", (F.col("end") - F.col("start")).alias("rows"))
     )
+
+
+def lookback_windows(
+    rows: DataFrame,
+    features: list[str],
+    target: str,
+    length: int = 168,
+    horizon: int | None = None,
+    keys=("feed_id", "split"),
+) -> DataFrame:
+    """Input windows of the ``length`` rows before each row, inside each key (split).
+
+    ``x`` holds the feature rows oldest first, each an array in ``features``
+    order. Without ``horizon`` the label ``y`` is the target at the row; with
+    it, ``y`` is the target at the ``horizon`` rows from the row on and an
+    origin needs more than ``horizon`` rows after it (the last complete
+    window is left out). Arrays come from sliding row frames over each
+    split in time order; rows without a full window are dropped.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy("ts")
+    back = w.rowsBetween(-length, -1)
+    vec = F.array(*[F.col(f"`{f}`").cast("double") for f in features])
+    staged = rows.select(
+        *keys,
+        "ts",
+        F.col(f"`{target}`").alias("__y"),
+        vec.alias("__v"),
+        (F.row_number().over(w) - 1).alias("__pos"),
+        F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("__m"),
+    )
+    framed = staged.withColumn("x", F.collect_list("__v").over(back))
+    if horizon is None:
+        return framed.filter(F.col("__pos") >= length).select(*keys, "ts", "x", F.col("__y").alias("y"))
+    ahead = w.rowsBetween(0, horizon - 1)
+    framed = framed.withColumn("y", F.collect_list("__y").over(ahead))
+    return framed.filter(
+        (F.col("__pos") >= length) & (F.col("__pos") < F.col("__m") - horizon)
+    ).select(*keys, F.col("ts").alias("origin_ts"), "x", "y")

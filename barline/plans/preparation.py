@@ -136,3 +136,19 @@ def forecast_regression_metrics(spark: SparkSession, source_dir: str) -> DataFra
 
 def multi_horizon_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return EV.horizon_metrics(EV.horizon_pairs(btc_closes(spark, source_dir), horizon=336))
+
+
+def lookback_windows(spark: SparkSession, source_dir: str, length: int = 168) -> DataFrame:
+    """168-row input windows of the 28 features with the next BTC close as label, per split."""
+    rows = split_panel(spark, source_dir)
+    return SP.lookback_windows(rows, price_features(), TARGET, length).select(
+        "feed_id", "split", "ts", "x", "y"
+    )
+
+
+def multi_horizon_windows(spark: SparkSession, source_dir: str, length: int = 168, horizon: int = 336) -> DataFrame:
+    """168-row input windows labelled with the next 336 BTC closes, per split."""
+    rows = split_panel(spark, source_dir)
+    return SP.lookback_windows(rows, price_features(), TARGET, length, horizon=horizon).select(
+        "feed_id", "split", "origin_ts", "x", "y"
+    )

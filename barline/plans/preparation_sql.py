@@ -250,3 +250,24 @@ SELECT p.feed_id, """ + _METRICS + """, max(s.spread) AS spread
 FROM pairs p JOIN spread s USING (feed_id)
 GROUP BY p.feed_id
 """
+
+SPLIT_WINDOWS_CTE = POSITIONED_CTE + """,
+split_rows AS (
+    SELECT *, CASE WHEN pos < floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM positioned
+),
+framed AS (
+    SELECT feed_id, split, ts, "BTC" AS y0,
+           row_number() OVER w - 1 AS spos, count(*) OVER (PARTITION BY feed_id, split) AS m,
+           list([""" + _quoted(_FEATURES) + """]) OVER (w ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING) AS x,
+           list("BTC") OVER (w ROWS BETWEEN CURRENT ROW AND 335 FOLLOWING) AS ys
+    FROM split_rows WINDOW w AS (PARTITION BY feed_id, split ORDER BY ts)
+)
+"""
+
+LOOKBACK_WINDOWS_SQL = SPLIT_WINDOWS_CTE + """
+SELECT feed_id, split, ts, x, y0 AS y FROM framed WHERE spos >= 168
+"""
+
+MULTI_HORIZON_WINDOWS_SQL = SPLIT_WINDOWS_CTE + """
+SELECT feed_id, split, ts AS origin_ts, x, ys AS y FROM framed WHERE spos >= 168 AND spos < m - 336
+"""
