@@ -2,7 +2,7 @@
 
 Linear fits, collinearity diagnostics and principal components of a few
 dozen columns only need each group's means and covariance. Those come from
-two distributed aggregations (means, then sums of centred products, which
+two distributed passes (means, then sums of centred outer products, which
 keeps the products well conditioned); the result is one small row per group.
 The d × d algebra then runs per group in ``applyInPandas`` over that
 statistics table, so it scales with the number of groups and never sees the
@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _q(name: str) -> Column:
@@ -22,36 +25,50 @@ def _q(name: str) -> Column:
 
 
 def grouped_moments(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """keys..., n, mean array<double> and population covariance as a flat d*d array."""
-    d = len(cols)
+    """keys..., n, mean array<double> and population covariance as a flat d*d array.
+
+    Pass one: per-group means (a plain aggregate). Pass two: each task sums
+    the outer products of its rows' centred vectors per group with NumPy
+    (``mapInPandas``, Arrow batches), emitting one partial d × d sum per
+    group and task; the partial sums are then added per group by MLlib's
+    vector ``Summarizer``. The shuffle carries one vector per group and task.
+    """
     means = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(_q(c)).alias(f"__m{i}") for i, c in enumerate(cols)]
+        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(_q(c)) for c in cols]).alias("mean")
     )
-    centred = df.join(means, keys).select(
-        *keys, *[(_q(c) - F.col(f"__m{i}")).alias(f"__c{i}") for i, c in enumerate(cols)]
+    centred = df.join(means.select(*keys, "mean"), keys).select(
+        *keys, F.array(*[_q(c).cast("double") - F.col("mean")[i] for i, c in enumerate(cols)]).alias("__c")
     )
-    sums = centred.groupBy(*keys).agg(
-        *[
-            F.sum(F.col(f"__c{i}") * F.col(f"__c{j}")).alias(f"__s{i}_{j}")
-            for i in range(d)
-            for j in range(i, d)
-        ]
+    key_fields = [centred.schema[k] for k in keys]
+    partial_schema = T.StructType(key_fields + [T.StructField("__s", T.ArrayType(T.DoubleType()))])
+
+    def partial_sums(batches):
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for key, part in pdf.groupby(keys, sort=False):
+                x = np.stack(part["__c"].to_numpy())
+                s = x.T @ x
+                k = key if isinstance(key, tuple) else (key,)
+                acc[k] = acc[k] + s if k in acc else s
+        rows = [list(k) + [v.reshape(-1).tolist()] for k, v in acc.items()]
+        yield pd.DataFrame(rows, columns=keys + ["__s"])
+
+    partial = centred.mapInPandas(partial_sums, partial_schema)
+    summed = partial.select(*keys, array_to_vector("__s").alias("__v")).groupBy(*keys).agg(
+        Summarizer.sum(F.col("__v")).alias("__sum")
     )
-    cells = []
-    for i in range(d):
-        for j in range(d):
-            a, b = min(i, j), max(i, j)
-            cells.append(F.col(f"__s{a}_{b}") / F.col("n"))
-    return means.join(sums, keys).select(
+    return means.join(summed, keys).select(
         *keys,
         "n",
-        F.array(*[F.col(f"__m{i}") for i in range(d)]).alias("mean"),
-        F.array(*cells).alias("cov"),
+        "mean",
+        F.transform(vector_to_array("__sum"), lambda v: v / F.col("n")).alias("cov"),
     )
 
 
 def per_group(stats: DataFrame, keys: list[str], schema: str, fn) -> DataFrame:
-    """Run ``fn(key_values, row)`` on every statistics row; it returns a list of tuples."""
+    """Run ``fn(record)`` on every statistics row (a dict of its columns); it returns a list of tuples."""
     out_cols = [f.split()[0] for f in schema.split(",")]
 
     def apply(pdf: pd.DataFrame) -> pd.DataFrame:
