@@ -113,3 +113,69 @@ def walk_forward_direction_backtest(spark: SparkSession, source_dir: str, out_di
     write_table(DIR.direction_scores(calls), os.path.join(out_dir, "scores"))
     write_table(DIR.confusion_matrix(calls), os.path.join(out_dir, "confusion"))
     return calls
+
+
+def model_save_reload(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the boosted regressor per feed, save it, load the saved copy and score the holdout with both.
+
+    Returns (feed_id, ts, actual, prediction, reloaded); the two predictions
+    are equal when the saved model is complete.
+    """
+    from pyspark.ml.regression import GBTRegressionModel
+
+    out_dir = out_dir or work_dir(spark, "saved_models")
+    rows = sentiment_holdout_rows(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    is_train = F.col("pos") < SP.train_size(F.col("n"))
+    parts = []
+    for (feed,) in rows.select("feed_id").distinct().orderBy("feed_id").collect():
+        part = rows.filter(F.col("feed_id") == feed)
+        model = ML.gradient_boosting().fit(part.filter(is_train))
+        path = os.path.join(out_dir, f"feed={feed}", "model")
+        model.write().overwrite().save(path)
+        reloaded = GBTRegressionModel.load(path)
+        test = part.filter(~is_train)
+        first = model.transform(test).select("feed_id", "ts", "label", F.col("prediction"))
+        second = reloaded.transform(test).select("feed_id", "ts", F.col("prediction").alias("reloaded"))
+        parts.append(first.join(second, ["feed_id", "ts"]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("feed_id", "ts", F.col("label").alias("actual"), "prediction", "reloaded")
+
+
+def early_stopping_history(
+    spark: SparkSession, source_dir: str, rounds: int = 100, patience: int = 5, min_delta: float = 1e-5
+) -> DataFrame:
+    """Per-round training and validation loss of the boosted regressor, and the round early stopping keeps.
+
+    The last 10% of each feed's training rows validate. Training stops after
+    ``patience`` rounds without a validation gain above ``min_delta``; the
+    kept round is the best one seen until then.
+    """
+    rows = sentiment_holdout_rows(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    n_train = SP.train_size(F.col("n"))
+    train_rows = rows.filter(F.col("pos") < n_train)
+    is_val = F.col("pos") >= F.floor(n_train * F.lit(0.9))
+    out = []
+    for (feed,) in rows.select("feed_id").distinct().orderBy("feed_id").collect():
+        part = train_rows.filter(F.col("feed_id") == feed)
+        fit_rows, val_rows = part.filter(~is_val), part.filter(is_val)
+        model = ML.gradient_boosting().setMaxIter(rounds).fit(fit_rows)
+        train_loss = model.evaluateEachIteration(fit_rows, "squared")
+        val_loss = model.evaluateEachIteration(val_rows, "squared")
+        best, best_round, waited, stop = float("inf"), 0, 0, len(val_loss)
+        for i, v in enumerate(val_loss):
+            if v < best - min_delta:
+                best, best_round, waited = v, i, 0
+            else:
+                waited += 1
+                if waited >= patience:
+                    stop = i + 1
+                    break
+        out += [
+            (int(feed), i + 1, float(t), float(v), i == best_round, i < stop)
+            for i, (t, v) in enumerate(zip(train_loss, val_loss))
+        ]
+    return spark.createDataFrame(
+        out, "feed_id bigint, round int, train_loss double, validation_loss double, kept boolean, trained boolean"
+    )

@@ -183,3 +183,21 @@ def test_variance_inflation_matches_regressions():
         assert got[j] == pytest.approx(1 / (1 - r2), rel=1e-8)
     exact = np.column_stack([X[:, 0], X[:, 0] * 2])
     assert L.variance_inflation(np.cov(exact, rowvar=False, bias=True)) == [None, None]
+
+
+def test_grouped_moments_match_numpy(spark):
+    from barline.operators.moments import grouped_moments
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for feed in (1, 2):
+        x = rng.normal(loc=[1e5, 1e-4, 3.0], scale=[1e3, 1e-5, 0.0], size=(60, 3))
+        rows += [(feed, *map(float, r)) for r in x]
+    df = spark.createDataFrame(rows, "feed_id bigint, a double, b double, c double").repartition(3)
+    got = {r.feed_id: r for r in grouped_moments(df, ["feed_id"], ["a", "b", "c"]).collect()}
+    for feed in (1, 2):
+        x = np.array([r[1:] for r in rows if r[0] == feed])
+        assert got[feed].n == 60
+        assert np.allclose(got[feed].mean, x.mean(axis=0), rtol=1e-12)
+        cov = np.array(got[feed].cov).reshape(3, 3)
+        assert np.allclose(cov, np.cov(x, rowvar=False, bias=True), rtol=1e-9, atol=1e-300)
