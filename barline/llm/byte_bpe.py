@@ -20,6 +20,7 @@ import base64
 import hashlib
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -209,6 +210,44 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    """Batches of (id, text) as batches of (id, ids, offsets)."""
+    known = vocabulary(ranks_path)
+    for batch in batches:
+        data, offsets = text_bytes(batch.column(1))
+        for lo, hi in chunks(offsets):
+            bounds = offsets[lo : hi + 1] - offsets[lo]
+            ids, ends = known.encode(data[offsets[lo] : offsets[hi]], bounds)
+            length = known.length[ids]
+            begin = np.cumsum(length) - length - np.repeat(bounds[:-1], np.diff(ends))
+            ends = pa.array(ends, pa.int32())
+            columns = [
+                batch.column(0).slice(lo, hi - lo),
+                pa.ListArray.from_arrays(ends, pa.array(ids)),
+                pa.ListArray.from_arrays(ends, pa.array(begin, pa.int32())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=[batch.schema.names[0], "ids", "offsets"])
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    """The same batches with ``decoded`` added, the bytes of the tokens in ``ids`` placed by ``offsets``."""
+    known = vocabulary(ranks_path)
+    for batch in batches:
+        texts = []
+        for ids, starts in zip(list_rows(batch.column("ids")), list_rows(batch.column("offsets"))):
+            size = int(starts[-1] + known.length[ids[-1]]) if len(ids) else 0
+            texts.append(known.decode(ids, starts, size).tobytes())
+        columns = [*batch.columns, pa.array(texts, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "decoded"])
+
+
+def list_rows(column: pa.ListArray) -> Iterator[np.ndarray]:
+    """The numbers of each list; null counts as empty."""
+    ends = column.offsets.to_numpy()
+    values = column.values.to_numpy(zero_copy_only=False)
+    return (values[a:b] for a, b in zip(ends, ends[1:]))
+
+
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every text, and the byte offset at which each token begins.
 
@@ -216,69 +255,42 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     every input row gives one row, repeated ones too.
     """
     rows = docs.select(F.col(id_col), F.col(text_col).alias("__text"))
-
-    def run(batches):
-        known = vocabulary(ranks_path)
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            for lo, hi in chunks(offsets):
-                bounds = offsets[lo : hi + 1] - offsets[lo]
-                ids, ends = known.encode(data[offsets[lo] : offsets[hi]], bounds)
-                length = known.length[ids]
-                begin = np.cumsum(length) - length
-                begin -= np.repeat(bounds[:-1], np.diff(ends))
-                ends = pa.array(ends, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(lo, hi - lo),
-                        pa.ListArray.from_arrays(ends, pa.array(ids)),
-                        pa.ListArray.from_arrays(ends, pa.array(begin, pa.int32())),
-                    ],
-                    names=[id_col, "ids", "offsets"],
-                )
-
     kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, offsets array<int>")
-
-
-def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``decoded``, the bytes that the tokens in ``ids`` stand for, placed by ``offsets``."""
-    schema = f"{encoded._jdf.schema().toDDL()}, decoded binary"
+    return rows.mapInArrow(
+        lambda batches: encode_batches(batches, ranks_path),
+        f"`{id_col}` {kind}, ids array<int>, offsets array<int>",
+    )
 
-    def run(batches):
-        known = vocabulary(ranks_path)
-        for batch in batches:
-            ids, starts = batch.column("ids"), batch.column("offsets")
-            ends = ids.offsets.to_numpy()
-            ids, starts = ids.values.to_numpy(), starts.values.to_numpy()
-            texts = []
-            for a, b in zip(ends, ends[1:]):
-                size = int(starts[b - 1] + known.length[ids[b - 1]]) if b > a else 0
-                texts.append(known.decode(ids[a:b], starts[a:b], size).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"]
-            )
 
-    return encoded.mapInArrow(run, schema)
+def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -> DataFrame:
+    """Bytes of the texts that ``encode`` returned as ids and offsets, in ``decoded``."""
+    kind = encoded.schema[id_col].dataType.simpleString()
+    return encoded.select(id_col, "ids", "offsets").mapInArrow(
+        lambda batches: decode_batches(batches, ranks_path),
+        f"`{id_col}` {kind}, ids array<int>, offsets array<int>, decoded binary",
+    )
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document; return token counts and SHA-256 of ids and of decoded bytes.
 
     Ids are hashed as little-endian unsigned 32-bit integers. ``ranks_path``
-    defaults to the 50k byte-level ranks in the folder TOKENIZER_DIR.
+    defaults to the 50k byte-level ranks in the folder TOKENIZER_DIR. One
+    Python worker does all steps, so ids and texts don't travel between them.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def digests(batches):
-        for batch in batches:
-            ids = batch.column("ids")
-            ends, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
-            hashes = [hashlib.sha256(values[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])]
-            texts = [hashlib.sha256(t.as_py()).hexdigest() for t in batch.column("decoded")]
-            columns = [batch.column("doc_id"), pa.array(np.diff(ends), pa.int64()), pa.array(hashes), pa.array(texts)]
+        for batch in decode_batches(encode_batches(batches, path), path):
+            ids = list(list_rows(batch.column("ids")))
+            columns = [
+                batch.column(0),
+                pa.array([len(i) for i in ids], pa.int64()),
+                pa.array([hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in ids], pa.string()),
+                pa.array([hashlib.sha256(t.as_py()).hexdigest() for t in batch.column("decoded")], pa.string()),
+            ]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decode(encode(docs, path), path).mapInArrow(
+    return docs.select("doc_id", "text").mapInArrow(
         digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
