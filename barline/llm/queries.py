@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barline.llm import byte_bpe
+from barline.llm import byte_bpe, personal_data
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -18,3 +18,8 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded with a byte-level vocabulary."""
     return byte_bpe.encoding_digests(table(spark, source_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and positions of e-mail addresses, IPs, cards, phones, IBANs and the like per document."""
+    return personal_data.span_digests(table(spark, source_dir, "documents"))
