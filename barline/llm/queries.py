@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barline.llm import byte_bpe, personal_data
+from barline.llm import byte_bpe, decontamination, personal_data, ring_sharding
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -23,3 +23,15 @@ def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts and positions of e-mail addresses, IPs, cards, phones, IBANs and the like per document."""
     return personal_data.span_digests(table(spark, source_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that lie inside passages of benchmark items."""
+    return decontamination.match_digests(
+        table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark")
+    )
+
+
+def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents dealt into 16 shards of near-equal bytes."""
+    return ring_sharding.balanced_shards(table(spark, source_dir, "documents"))
