@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barline.llm import byte_bpe, decontamination, personal_data, ring_sharding
+from barline.llm import byte_bpe, decontamination, personal_data, ring_sharding, token_files
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,8 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents dealt into 16 shards of near-equal bytes."""
     return ring_sharding.balanced_shards(table(spark, source_dir, "documents"))
+
+
+def token_files_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents as binary token files in id order and return what reading them gives."""
+    return token_files.token_file_digests(table(spark, source_dir, "documents"))
