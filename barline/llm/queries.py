@@ -8,7 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barline.llm import byte_bpe, decontamination, personal_data, ring_sharding, token_files
+from barline.llm import (
+    byte_bpe,
+    decontamination,
+    personal_data,
+    ring_sharding,
+    substring_dedup,
+    token_files,
+)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -40,3 +47,8 @@ def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_files_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as binary token files in id order and return what reading them gives."""
     return token_files.token_file_digests(table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document once passages that occur twice anywhere are gone."""
+    return substring_dedup.passage_digests(table(spark, source_dir, "documents"))
