@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from barline.llm import (
     byte_bpe,
     decontamination,
+    lm_scoring,
     personal_data,
     ring_sharding,
     substring_dedup,
     token_files,
+    toxicity,
 )
 
 
@@ -52,3 +54,13 @@ def token_files_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document once passages that occur twice anywhere are gone."""
     return substring_dedup.passage_digests(table(spark, source_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much more every document resembles the ones labelled good than the corpus as a whole."""
+    return lm_scoring.quality_scores(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned from the labelled ones."""
+    return toxicity.toxicity_scores(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
