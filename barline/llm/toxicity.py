@@ -7,15 +7,14 @@ counted over all documents, and the cost of each disguise choose the best path
 (Viterbi). Words without any sign of disguise have one path only and stay.
 
 A classifier then looks for telling words: words and word beginnings whose
-texts are toxic so often that chance is no explanation. A text's score is the
-chance that at least one of them means what it usually means.
+texts are toxic so often that chance is no explanation. Logistic regression
+weighs them, and a text's score is the chance it gives that the text is toxic.
 
 A null or empty text holds no telling word and gets the lowest score.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,15 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barline.llm.characters import count_sequences, probabilities
-from barline.llm.words import ALPHANUMERIC_LOWER, ALL_BYTES, chunks, find_words, pair_keys, span_keys
+from barline.llm.words import ALPHANUMERIC_LOWER, chunks, find_words, pair_keys, span_keys
 
 #: Letters that digits and signs stand for.
 DISGUISES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
-#: Log-costs of the channel: a sign for a letter, letters repeated, a digit or sign meant as such.
-SIGN_COST, REPEAT_COST, LITERAL_COST = -1.0, -1.0, -4.0
+#: Log-costs of the channel: a sign for a letter, letters repeated, a digit or sign meant as such, a word's end among spaced letters.
+SIGN_COST, REPEAT_COST, LITERAL_COST, BREAK_COST = -1.0, -1.0, -4.0, -1.0
 
 _SIGNS = re.escape("".join(DISGUISES))
 #: A letter beside a sign inside one word.
@@ -54,8 +53,10 @@ SAMPLE = 50_000
 FEATURES = 20_000
 #: Bytes of word beginnings that count beside whole words.
 BEGINNINGS = (4, 5, 6)
+#: Strength of the penalty on squared weights, and steps of the fit.
+PENALTY, STEPS = 0.3, 400
 #: Deviations by which a word's share of toxic texts must stand out.
-SURENESS = 2.6
+SURENESS = 2.0
 
 
 def letters() -> np.ndarray:
@@ -96,12 +97,18 @@ class Restorer:
             return [(c * count, 0.0)]
         return [(c, REPEAT_COST), (c * 2, REPEAT_COST), (c * count, LITERAL_COST)]
 
-    def best(self, word: str) -> tuple[str, float]:
-        """The best path through a word's lattice, one state for each last two characters."""
+    def best(self, word: str, apart: bool = False) -> tuple[str, float]:
+        """The best path through a word's lattice, one state for each last two characters.
+
+        Letters that stood ``apart`` may also belong to different words.
+        """
         paths = {0: (0.0, "")}
         for run in re.finditer(r"(.)\1*", word.lower(), re.S):
             reached: dict[int, tuple[float, str]] = {}
-            for meant, channel in self._options(run[1], len(run[0])):
+            options = self._options(run[1], len(run[0]))
+            if apart:
+                options += [(f" {meant}", channel + BREAK_COST) for meant, channel in options]
+            for meant, channel in options:
                 for state, (cost, text) in paths.items():
                     state, step = self._extend(state, meant)
                     total = cost + step + channel
@@ -117,7 +124,7 @@ class Restorer:
     def _joined(self, found: re.Match) -> str:
         """Spaced letters as one word, if that is likelier than single letters."""
         parts = re.split(r"[ .*_-]", found[0])
-        text, cost = self.best("".join(parts))
+        text, cost = self.best("".join(parts), apart=True)
         apart = sum(self.best(p)[1] for p in parts)
         return text if cost > apart else found[0]
 
@@ -130,11 +137,12 @@ class Restorer:
 
 
 class Model(NamedTuple):
-    """The character model, keys of telling words in order, and the share of toxic texts each stands for."""
+    """The character model, keys of telling words in order, their weights, and the score's base in log-odds."""
 
     characters: np.ndarray
     keys: np.ndarray
-    shares: np.ndarray
+    weights: np.ndarray
+    base: float
 
 
 def _text_keys(column: pa.Array, restorer: Restorer) -> Iterator[np.ndarray]:
@@ -155,12 +163,33 @@ def _text_keys(column: pa.Array, restorer: Restorer) -> Iterator[np.ndarray]:
             yield np.unique(keys[a:b])
 
 
-def least_share(toxic: Column, total: Column) -> Column:
-    """Lower end of the Wilson interval for the share of toxic texts."""
-    z = SURENESS**2
-    middle = toxic / total + z / (2 * total)
-    spread = F.sqrt((toxic / total * (1 - toxic / total) + z / (4 * total)) / total) * SURENESS
-    return (middle - spread) / (1 + z / total)
+def least_share(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Lower end of the Wilson interval for the share of toxic texts among those with a word."""
+    n, z = np.maximum(toxic + clean, 1e-9), SURENESS**2
+    p = toxic / n
+    return (p + z / (2 * n) - SURENESS * np.sqrt((p * (1 - p) + z / (4 * n)) / n)) / (1 + z / n)
+
+
+def fit_weights(text: np.ndarray, word: np.ndarray, toxic: np.ndarray, words: int) -> tuple[np.ndarray, float]:
+    """Logistic regression of texts' labels on which telling words they hold.
+
+    ``text`` and ``word`` pair texts with their words, ``toxic`` has a label for
+    each text. Steps are bounded by how often words occur together, so the
+    accelerated descent always converges.
+    """
+    held = np.bincount(text, minlength=len(toxic)) + 1.0
+    step = 1 / (np.bincount(word, held[text], words) / 4 + PENALTY)
+    base_step = 4 / held.sum()
+    weights, base = np.zeros(words), 0.0
+    ahead, base_ahead = weights, base
+    for i in range(STEPS):
+        error = 1 / (1 + np.exp(-base_ahead - np.bincount(text, ahead[word], len(toxic)))) - toxic
+        new = ahead - step * (np.bincount(word, error[text], words) + PENALTY * ahead)
+        new_base = base_ahead - base_step * error.sum()
+        pull = i / (i + 3)
+        ahead, base_ahead = new + pull * (new - weights), new_base + pull * (new_base - base)
+        weights, base = new, new_base
+    return weights, base
 
 
 def fit(docs: DataFrame, labelled: DataFrame) -> Model:
@@ -179,38 +208,45 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Model:
     share = F.when(F.col("toxic") == 1, SAMPLE / max(SAMPLE, sizes.get(1, 0))).otherwise(SAMPLE / max(SAMPLE, sizes.get(0, 0)))
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
 
-    def count(wanted: np.ndarray | None):
+    def texts(toxic: int) -> DataFrame:
+        rows = known.where(F.col("toxic") == toxic)
+        return rows.groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text")).select("key", "text")
+
+    def words(wanted: np.ndarray | None = None):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             restorer = Restorer(characters)
             for batch in batches:
-                keys = np.concatenate([np.zeros(0, np.uint64), *_text_keys(batch.column("text"), restorer)])
+                own = list(_text_keys(batch.column("text"), restorer))
                 if wanted is not None:
-                    keys = keys[np.isin(keys, wanted)]
-                keys, n = np.unique(keys, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+                    own = [keys[np.isin(keys, wanted)] for keys in own]
+                text = np.repeat(batch.column("key").to_numpy(), [len(keys) for keys in own])
+                flat = np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(text), pa.array(flat)], names=["text", "word"])
 
         return run
 
-    def counted(toxic: int, wanted: np.ndarray | None = None) -> DataFrame:
-        texts = known.where(F.col("toxic") == toxic).groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"))
-        return texts.select("text").mapInArrow(count(wanted), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-    # Words of few toxic texts can't be telling, so the clean texts are asked about the others only.
-    often = counted(1).where(least_share(F.col("n"), F.col("n")) > 0.5).orderBy(F.desc("n"), "key").limit(FEATURES).toArrow()
-    keys = np.sort(often["key"].to_numpy().view(np.uint64))
-    clean = counted(0, keys).toArrow()
-    toxic = dict(zip(often["key"].to_pylist(), often["n"].to_pylist()))
-    other = dict(zip(clean["key"].to_pylist(), clean["n"].to_pylist()))
-    z, kept = SURENESS**2, {}
-    for key, t in toxic.items():
-        n = t + other.get(key, 0)
-        p = t / n
-        low = (p + z / (2 * n) - SURENESS * math.sqrt((p * (1 - p) + z / (4 * n)) / n)) / (1 + z / n)
-        if low > 0.5:
-            kept[key] = low
-    keys = np.array(list(kept), np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return Model(characters, keys[order], np.array(list(kept.values()))[order])
+    # Words of few toxic texts can't be telling, so texts are asked about the others only.
+    per_word = texts(1).mapInArrow(words(), "text long, word long").groupBy("word").count()
+    often = per_word.orderBy(F.desc("count"), "word").limit(FEATURES).toArrow()
+    often = often.filter(pa.array(least_share(often["count"].to_numpy(), 0) > 0.5))
+    keys = np.sort(often["word"].to_numpy().view(np.uint64))
+    found = [texts(k).mapInArrow(words(keys), "text long, word long").toArrow() for k in (0, 1)]
+    places = [np.searchsorted(keys, f["word"].to_numpy().view(np.uint64)) for f in found]
+    clean, toxic = (np.bincount(p, minlength=len(keys)) for p in places)
+    telling = least_share(toxic, clean) > 0.5
+    pairs = [telling[p] for p in places]
+    own, text = np.unique(
+        np.concatenate([f["text"].to_numpy()[p] for f, p in zip(found, pairs)]), return_inverse=True
+    )
+    label = np.zeros(len(own))
+    label[text[pairs[0].sum() :]] = 1
+    # Texts without any telling word count too; they set the base.
+    without = [texts(k).count() - n for k, n in ((0, (label == 0).sum()), (1, (label == 1).sum()))]
+    label = np.concatenate([label, np.zeros(without[0]), np.ones(without[1])])
+    number = np.cumsum(telling) - 1
+    word = number[np.concatenate([p[kept] for p, kept in zip(places, pairs)])]
+    weights, base = fit_weights(text, word, label, int(telling.sum()))
+    return Model(characters, keys[telling], weights, base)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -218,14 +254,14 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, keys, shares = sent.value
-        restorer = Restorer(sent.value.characters)
+        characters, keys, weights, base = sent.value
+        restorer = Restorer(characters)
         for batch in batches:
             scores = []
             for own in _text_keys(batch.column(1), restorer):
                 at = np.searchsorted(keys, own)
                 at = at[(at < len(keys)) & (np.append(keys, 0)[at] == own)] if len(keys) else at[:0]
-                scores.append(1 - float(np.prod(1 - shares[at])))
+                scores.append(1 / (1 + np.exp(-base - weights[at].sum())))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=[id_col, "score"])
 
     rows = docs.select(F.col(id_col), F.col(text_col).alias("__text"))
