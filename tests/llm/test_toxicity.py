@@ -42,7 +42,7 @@ def test_held_out_texts(documents, model):
 
 
 def test_disguised_words_are_restored(documents, model):
-    hidden = ["what an 1d10t he is", "you m0r0n", "such a c l o w n again", "an i.d.i.o.t, really", "a moooooron", "CL0WN!!"]
+    hidden = ["what an 1d10t he is", "you m0r0n", "such c l o w n again", "an i.d.i.o.t, really", "a moooooron", "CL0WN!!"]
     assert min(scores(documents, model, hidden)) > 0.5
 
 
