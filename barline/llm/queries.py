@@ -17,6 +17,7 @@ from barline.llm import (
     substring_dedup,
     token_files,
     toxicity,
+    vector_search,
 )
 
 
@@ -64,3 +65,8 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chance that each document is toxic, learned from the labelled ones."""
     return toxicity.toxicity_scores(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    return vector_search.every_hundredth(table(spark, source_dir, "embeddings"))
