@@ -12,6 +12,7 @@ from barline.llm import (
     byte_bpe,
     decontamination,
     lm_scoring,
+    near_dedup,
     personal_data,
     ring_sharding,
     substring_dedup,
@@ -70,3 +71,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding."""
     return vector_search.every_hundredth(table(spark, source_dir, "embeddings"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, by pairs of words."""
+    return near_dedup.near_duplicates(table(spark, source_dir, "documents"))

@@ -1,7 +1,12 @@
 """Cleaning and encoding of a document corpus, stage by stage.
 
 ``STAGES`` lists the stages in order. Each takes (spark, docs, source_dir) and
-returns a DataFrame that the next one receives as its documents.
+returns what the next one receives as its documents: first toxic documents go,
+then near copies, then documents with benchmark passages; personal data are
+masked in the rest, which is encoded at last.
+
+Stages pass each row along as a whole, so repeated and missing ids keep their
+rows. Only near copies are dropped by id.
 """
 
 from __future__ import annotations
@@ -9,21 +14,64 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barline.llm import byte_bpe, decontamination, near_dedup, personal_data, toxicity
+from barline.session import work_dir
+
+
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row in one column, ``row``, beside its text."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Documents that the model learned from ``labels`` doesn't call toxic."""
+    model = toxicity.fit_on_labels(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
+    return toxicity.score(_whole_rows(docs), model, id_col="row").where("score < 0.5").select("row.*")
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """One document, that with the smallest id, of each group linked by runs of five words."""
+    groups = near_dedup.near_duplicates(docs, length=5, percent=80)
+    copies = groups.where("not kept and doc_id is not null").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Documents without any passage of a benchmark item."""
+    benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    found = decontamination.find_matches(_whole_rows(docs), benchmark, id_col="row")
+    return found.where(F.size("matches") == 0).select("row.*")
+
 
-from barline.llm import byte_bpe
+def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """All documents, personal data replaced by their kind, lengths adjusted."""
+    found = personal_data.find_spans(_whole_rows(docs), id_col="row")
+    masked = found.select("row.*", personal_data.redacted(F.col("text"), F.col("spans")).alias("masked"))
+    changed = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
+    return masked.select(*(changed.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of every document that is left."""
+    """Token ids of every document that is left, and the offset of each token."""
     return byte_bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-STAGES = [("byte-level encoding", encode)]
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_copies),
+    ("benchmark passages", drop_benchmark_passages),
+    ("personal data", mask_personal_data),
+    ("byte-level encoding", encode),
+]
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, keeping each stage's result as a table."""
+    """Apply all stages to ``documents``, each stage's result kept as a table in the session's shared folder."""
+    folder = work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, source_dir)
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, source_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
     return docs
