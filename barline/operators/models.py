@@ -3,15 +3,14 @@
 Every model is a ``pyspark.ml`` estimator trained on a feature vector
 assembled from columns. MLlib fits one model per DataFrame, so a job fits one
 model per feed, or per feed and fold for walk-forward backtests: each fit is
-a distributed job over that feed's cached rows, whose count is bounded by
-the hours of the feed's span.
+a distributed job over that feed's rows, and several run at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
@@ -20,10 +19,14 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barline.session import work_dir
+
 FEATURES = "features"
+#: Models fitted at the same time, and tasks that share one model's rows.
+FITS_AT_ONCE, TASKS_PER_GROUP = 4, 8
 
 
 def assemble(df: DataFrame, cols: list[str], out: str = FEATURES) -> DataFrame:
@@ -31,11 +34,11 @@ def assemble(df: DataFrame, cols: list[str], out: str = FEATURES) -> DataFrame:
 
 
 def decision_tree(label: str = "label"):
-    """Variance-reduction tree grown deep (MLlib caps depth at 30)."""
-    return DecisionTreeRegressor(featuresCol=FEATURES, labelCol=label, maxDepth=20, maxBins=64, seed=42)
+    """Variance-reduction tree grown to MLlib's greatest depth, 30."""
+    return DecisionTreeRegressor(featuresCol=FEATURES, labelCol=label, maxDepth=30, maxBins=64, seed=42)
 
 
-def random_forest(label: str = "label", trees: int = 100, depth: int = 12, min_leaf: int = 1):
+def random_forest(label: str = "label", trees: int = 100, depth: int = 30, min_leaf: int = 1):
     """Bootstrap trees considering every feature at each split."""
     return RandomForestRegressor(
         featuresCol=FEATURES,
@@ -55,10 +58,13 @@ def gradient_boosting(label: str = "label"):
     return GBTRegressor(featuresCol=FEATURES, labelCol=label, maxIter=100, maxDepth=3, stepSize=0.1, seed=42)
 
 
-def huber(label: str = "label"):
-    """Huber loss with epsilon 1.35 and a jointly estimated scale, small L2 penalty."""
+def huber(rows: int, label: str = "label"):
+    """Huber loss with epsilon 1.35 and a jointly estimated scale, and an L2 penalty of 1e-4 on its sum.
+
+    MLlib averages the loss, so the penalty is divided by the training rows.
+    """
     return LinearRegression(
-        featuresCol=FEATURES, labelCol=label, loss="huber", epsilon=1.35, regParam=1e-4,
+        featuresCol=FEATURES, labelCol=label, loss="huber", epsilon=1.35, regParam=1e-4 / max(1, rows),
         elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-9,
     )
 
@@ -78,35 +84,54 @@ def walk_forward_classifier(label: str = "label"):
     )
 
 
+def each_group(rows: DataFrame, groups: list[str], folder: str, run: Callable[[DataFrame, tuple], DataFrame]) -> DataFrame:
+    """Apply ``run`` to the rows of each group and return all results as one table.
+
+    MLlib fits one model per DataFrame. The rows are written by group once, so
+    a fit reads its own rows only, dealt over several tasks; a few groups run
+    at a time, and each writes its result beside the others. Plans stay the
+    same size however many groups there are, and nothing stays cached.
+    """
+    spark = rows.sparkSession
+    source, target = f"{folder}/rows", f"{folder}/results"
+    spread = F.pmod(F.xxhash64(*rows.drop(FEATURES).columns), F.lit(TASKS_PER_GROUP))
+    tagged = rows.select(*(F.col(g).alias(f"group_{g}") for g in groups), *rows.columns)
+    names = [f"group_{g}" for g in groups]
+    tagged.repartition(*names, spread).write.partitionBy(*names).parquet(source)
+    keys = sorted(tuple(r) for r in tagged.select(*names).distinct().collect())
+
+    def one(key: tuple) -> None:
+        path = "/".join(f"{n}={v}" for n, v in zip(names, key))
+        part = spark.read.schema(rows.schema).parquet(f"{source}/{path}")
+        run(part, key).write.parquet(f"{target}/{path}")
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        list(pool.map(one, keys))
+    schema = run(rows.limit(0), ()).schema
+    if not keys:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{target}/*" + "/*" * (len(names) - 1))
+
+
 def fit_and_score(
     rows: DataFrame,
     groups: list[str],
-    is_train,
-    make: Callable[[], object],
+    is_train: Column,
+    make: Callable[[DataFrame], object],
     keep: list[str],
     out: str = "prediction",
 ) -> DataFrame:
-    """Fit ``make()`` on each group's training rows and score its other rows.
+    """Fit a model on each group's training rows and score its other rows.
 
     ``rows`` carries an assembled ``features`` vector; ``is_train`` is a
-    boolean column. Returns (keep..., out) for the scored rows of every group.
+    boolean column; ``make`` gets the training rows and returns an estimator.
+    Returns (keep..., out) for the scored rows of every group.
     """
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    keys = [tuple(r) for r in cached.select(*groups).distinct().orderBy(*groups).collect()]
-    scored = []
-    for key in keys:
-        cond = F.lit(True)
-        for g, v in zip(groups, key):
-            cond = cond & (F.col(g) == F.lit(v))
-        part = cached.filter(cond)
-        train = part.filter(is_train)
-        if train.limit(1).count() == 0:
-            continue
-        model = make().fit(train)
-        scored.append(model.transform(part.filter(~is_train)).select(*keep, F.col("prediction").alias(out)))
-    if not scored:
-        return cached.filter(F.lit(False)).select(*keep, F.lit(None).cast("double").alias(out))
-    result = scored[0]
-    for s in scored[1:]:
-        result = result.unionByName(s)
-    return result
+
+    def run(part: DataFrame, key: tuple) -> DataFrame:
+        train, rest = part.where(is_train), part.where(~is_train)
+        if not key or train.isEmpty():
+            return rest.limit(0).select(*keep, F.lit(None).cast("double").alias(out))
+        return make(train).fit(train).transform(rest).select(*keep, F.col("prediction").alias(out))
+
+    return each_group(rows, groups, work_dir(rows.sparkSession, "fits"), run)

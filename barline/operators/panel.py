@@ -15,7 +15,9 @@ per-feed or per-series window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barline.functions.parsing import coerce_decimal, nan_to_null, parse_export_time
@@ -36,22 +38,27 @@ def value_columns(df: DataFrame) -> list[str]:
     return [c.raw_name for c in series_columns(df.columns)]
 
 
+class Cell(NamedTuple):
+    name: str
+    value: Column
+
+
+def export_cells(df: DataFrame) -> list[Cell]:
+    """Every series column as a clean double: prices lose NaN, indicator text is read as a decimal number."""
+    indicators = {raw for raw, _ in INDICATORS}
+    return [
+        Cell(name, nan_to_null(coerce_decimal(F.col(name)) if name in indicators else F.col(name).cast("double")))
+        for name in value_columns(df)
+    ]
+
+
 def parse_export(df: DataFrame) -> DataFrame:
-    """feed_id, raw datetime, parsed ts, and every series column as a clean double.
+    """feed_id, raw datetime, parsed ts, and the clean series columns.
 
-    Prices lose NaN; indicator text is trimmed and read as a decimal number.
     Rows whose time text does not parse keep ``ts`` NULL.
     """
-    indicator_cols = {raw for raw, _ in INDICATORS}
-    cells = []
-    for name in value_columns(df):
-        if name in indicator_cols:
-            cells.append(nan_to_null(coerce_decimal(F.col(name))).alias(name))
-        else:
-            cells.append(nan_to_null(F.col(name).cast("double")).alias(name))
-    return df.select(
-        "feed_id", "datetime", parse_export_time("datetime").alias("ts"), *cells
-    )
+    cells = [c.value.alias(c.name) for c in export_cells(df)]
+    return df.select("feed_id", "datetime", parse_export_time("datetime").alias("ts"), *cells)
 
 
 def unparseable_rows(df: DataFrame) -> DataFrame:

@@ -201,7 +201,10 @@ def sentiment_weekly_shift_effect(spark: SparkSession, source_dir: str) -> DataF
     index = closes.filter(F.col("series") == SENTIMENT_SERIES).select(
         "feed_id", "ts", F.col("value").alias("index")
     )
-    paired = rets.join(index, ["feed_id", "ts"], "inner")
+    # A feed too short for a weekly return still gets its row, with no pairs.
+    shifts = F.explode(F.array(F.lit(1), F.lit(168))).alias("k")
+    every = closes.select("feed_id").distinct().select("feed_id", shifts)
+    paired = every.join(rets.join(index, ["feed_id", "ts"]), ["feed_id", "k"], "left")
     stats = paired.groupBy("feed_id", "k").agg(
         F.regr_count("index", "ret").alias("n"),
         F.regr_sxx("index", "ret").alias("sxx"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,19 +39,19 @@ def holdout_regression(spark: SparkSession, source_dir: str, make) -> DataFrame:
 
 
 def decision_tree_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    return holdout_regression(spark, source_dir, ML.decision_tree)
+    return holdout_regression(spark, source_dir, lambda train: ML.decision_tree())
 
 
 def random_forest_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    return holdout_regression(spark, source_dir, ML.random_forest)
+    return holdout_regression(spark, source_dir, lambda train: ML.random_forest())
 
 
 def gradient_boosting_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    return holdout_regression(spark, source_dir, ML.gradient_boosting)
+    return holdout_regression(spark, source_dir, lambda train: ML.gradient_boosting())
 
 
 def huber_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    return holdout_regression(spark, source_dir, ML.huber)
+    return holdout_regression(spark, source_dir, lambda train: ML.huber(train.count()))
 
 
 def direction_classifier_holdout(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,7 +60,7 @@ def direction_classifier_holdout(spark: SparkSession, source_dir: str, out_dir:
     daily = SP.with_position(PR.daily_direction(spark, source_dir))
     rows = ML.assemble(daily, ["trailing_return"])
     is_train = F.col("pos") < SP.train_size(F.col("n"))
-    scored = ML.fit_and_score(rows, ["feed_id"], is_train, ML.direction_classifier, ["feed_id", "ts", "label"])
+    scored = ML.fit_and_score(rows, ["feed_id"], is_train, lambda train: ML.direction_classifier(), ["feed_id", "ts", "label"])
     calls = scored.select("feed_id", "ts", "label", F.col("prediction").cast("int").alias("prediction"))
     path = os.path.join(out_dir, "calls")
     write_table(calls, path)
@@ -78,28 +77,17 @@ def walk_forward_calls(spark: SparkSession, weekly: DataFrame, folds: DataFrame)
         *[F.col("features")[i]["value"].alias(f) for i, f in enumerate(PR.price_features())],
     )
     rows = ML.assemble(SP.with_position(flat), cols).select("feed_id", "ts", "pos", "label", ML.FEATURES)
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    plan = folds.filter("fitted").orderBy("feed_id", "fold").collect()
-    parts = []
-    for f in plan:
-        part = cached.filter(F.col("feed_id") == f["feed_id"])
-        train = part.filter(F.col("pos") < f["train_end"])
-        test = part.filter((F.col("pos") >= f["test_start"]) & (F.col("pos") < f["test_end"]))
-        model = ML.walk_forward_classifier().fit(train)
-        parts.append(
-            model.transform(test).select(
-                "feed_id", "ts", F.lit(f["fold"]).cast("int").alias("fold"), "label",
-                F.col("prediction").cast("int").alias("prediction"),
-            )
-        )
-    if not parts:
-        return cached.filter(F.lit(False)).select(
-            "feed_id", "ts", F.lit(0).alias("fold"), "label", F.lit(0).alias("prediction")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    plan = F.broadcast(folds.filter("fitted").select("feed_id", "fold", "train_end", "test_start", "test_end"))
+    # Training rows of every fold and its test rows; the gap between them is left out.
+    dealt = rows.join(plan, "feed_id").withColumn("trains", F.col("pos") < F.col("train_end"))
+    dealt = dealt.filter("trains or (pos >= test_start and pos < test_end)")
+    dealt = dealt.select("feed_id", "fold", "ts", "label", "trains", ML.FEATURES)
+    scored = ML.fit_and_score(
+        dealt, ["feed_id", "fold"], F.col("trains"), lambda train: ML.walk_forward_classifier(), ["feed_id", "fold", "ts", "label"]
+    )
+    return scored.select(
+        "feed_id", "ts", F.col("fold").cast("int").alias("fold"), "label", F.col("prediction").cast("int").alias("prediction")
+    )
 
 
 def walk_forward_direction_backtest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,7 +104,7 @@ def walk_forward_direction_backtest(spark: SparkSession, source_dir: str, out_di
 
 
 def model_save_reload(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the boosted regressor per feed, save it, load the saved copy and score the holdout with both.
+    """Fit the boosted regressor per feed, save it with its history, load the copy and score the holdout with both.
 
     Returns (feed_id, ts, actual, prediction, reloaded); the two predictions
     are equal when the saved model is complete.
@@ -124,23 +112,24 @@ def model_save_reload(spark: SparkSession, source_dir: str, out_dir: str | None
     from pyspark.ml.regression import GBTRegressionModel
 
     out_dir = out_dir or work_dir(spark, "saved_models")
-    rows = sentiment_holdout_rows(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = sentiment_holdout_rows(spark, source_dir)
     is_train = F.col("pos") < SP.train_size(F.col("n"))
-    parts = []
-    for (feed,) in rows.select("feed_id").distinct().orderBy("feed_id").collect():
-        part = rows.filter(F.col("feed_id") == feed)
+
+    def run(part: DataFrame, key: tuple) -> DataFrame:
+        test = part.filter(~is_train).select("feed_id", "ts", F.col("label").alias("actual"), ML.FEATURES)
+        if not key:
+            empty = F.lit(None).cast("double")
+            return test.drop(ML.FEATURES).limit(0).select("*", empty.alias("prediction"), empty.alias("reloaded"))
+        path = os.path.join(out_dir, f"feed={key[0]}")
         model = ML.gradient_boosting().fit(part.filter(is_train))
-        path = os.path.join(out_dir, f"feed={feed}", "model")
-        model.write().overwrite().save(path)
-        reloaded = GBTRegressionModel.load(path)
-        test = part.filter(~is_train)
-        first = model.transform(test).select("feed_id", "ts", "label", F.col("prediction"))
-        second = reloaded.transform(test).select("feed_id", "ts", F.col("prediction").alias("reloaded"))
-        parts.append(first.join(second, ["feed_id", "ts"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("feed_id", "ts", F.col("label").alias("actual"), "prediction", "reloaded")
+        model.write().save(os.path.join(path, "model"))
+        loss = model.evaluateEachIteration(part.filter(is_train), "squared")
+        history = [(i + 1, float(v)) for i, v in enumerate(loss)]
+        spark.createDataFrame(history, "round int, train_loss double").coalesce(1).write.parquet(os.path.join(path, "history"))
+        reloaded = GBTRegressionModel.load(os.path.join(path, "model")).setPredictionCol("reloaded")
+        return reloaded.transform(model.transform(test)).drop(ML.FEATURES)
+
+    return ML.each_group(rows, ["feed_id"], work_dir(spark, "fits"), run)
 
 
 def early_stopping_history(
@@ -152,13 +141,14 @@ def early_stopping_history(
     ``patience`` rounds without a validation gain above ``min_delta``; the
     kept round is the best one seen until then.
     """
-    rows = sentiment_holdout_rows(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = sentiment_holdout_rows(spark, source_dir)
     n_train = SP.train_size(F.col("n"))
-    train_rows = rows.filter(F.col("pos") < n_train)
     is_val = F.col("pos") >= F.floor(n_train * F.lit(0.9))
-    out = []
-    for (feed,) in rows.select("feed_id").distinct().orderBy("feed_id").collect():
-        part = train_rows.filter(F.col("feed_id") == feed)
+    schema = "feed_id bigint, round int, train_loss double, validation_loss double, kept boolean, trained boolean"
+
+    def run(part: DataFrame, key: tuple) -> DataFrame:
+        if not key:
+            return spark.createDataFrame([], schema)
         fit_rows, val_rows = part.filter(~is_val), part.filter(is_val)
         model = ML.gradient_boosting().setMaxIter(rounds).fit(fit_rows)
         train_loss = model.evaluateEachIteration(fit_rows, "squared")
@@ -172,10 +162,8 @@ def early_stopping_history(
                 if waited >= patience:
                     stop = i + 1
                     break
-        out += [
-            (int(feed), i + 1, float(t), float(v), i == best_round, i < stop)
-            for i, (t, v) in enumerate(zip(train_loss, val_loss))
-        ]
-    return spark.createDataFrame(
-        out, "feed_id bigint, round int, train_loss double, validation_loss double, kept boolean, trained boolean"
-    )
+        losses = enumerate(zip(train_loss, val_loss))
+        out = [(key[0], i + 1, float(t), float(v), i == best_round, i < stop) for i, (t, v) in losses]
+        return spark.createDataFrame(out, schema).coalesce(1)
+
+    return ML.each_group(rows.filter(F.col("pos") < n_train), ["feed_id"], work_dir(spark, "fits"), run)

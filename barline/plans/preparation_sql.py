@@ -235,7 +235,7 @@ btc AS (
     FROM closes WHERE series = 'BTC' WINDOW w AS (PARTITION BY feed_id ORDER BY ts)
 ),
 origins AS (
-    SELECT feed_id, pos, prev FROM btc WHERE pos >= floor(0.8 * n) AND pos + 336 <= n AND prev IS NOT NULL
+    SELECT feed_id, pos, prev FROM btc WHERE pos >= floor(0.8 * n) AND pos + 336 < n AND prev IS NOT NULL
 ),
 pairs AS (
     SELECT o.feed_id, o.pos AS origin, b.pos - o.pos + 1 AS step, b.value AS actual, o.prev AS f

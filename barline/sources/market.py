@@ -1,7 +1,7 @@
 """Market sources: merged hourly export, trade prints, instruments, indicators.
 
-Every reader passes an explicit schema, so nothing is inferred and Parquet
-scans prune columns and push filters down.
+Readers of the other tables pass an explicit schema; the export is read as
+stored, since its columns change as series come and go.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_merged_export(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(export_schema()).parquet(path)
+    """The export with the columns it holds; new ones show in its catalog and profile."""
+    return spark.read.parquet(path)
 
 
 def read_export_csv(
