@@ -91,6 +91,7 @@ def score_documents(
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document scored against those that ``labels`` marks as good (quality 1)."""
     good = labels.where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
-    marked = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("good_id"), "left")
+    # Labels grow with the corpus, so they are merged with it at every size rather than sent to all tasks.
+    marked = docs.select("doc_id", "text").join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left")
     models = fit_models(marked.withColumn("target", F.col("good_id").isNotNull()))
     return score_documents(docs, models)
