@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from barline.llm.characters import count_sequences, probabilities
 from barline.llm.words import ALPHANUMERIC_LOWER, chunks, find_words, pair_keys, span_keys
+from barline.session import cut_lineage
 
 #: Letters that digits and signs stand for.
 DISGUISES = {
@@ -47,8 +48,8 @@ _OTHER = 27
 SYMBOLS = 28
 ORDER = 3
 
-#: Labelled documents of each class that a classifier is fitted on, chosen by a hash of their id.
-SAMPLE = 50_000
+#: Labelled documents of each class that a classifier is fitted on, those with the smallest hashes of their ids.
+SAMPLE = 10_000
 #: Telling words a model may hold, the strongest first.
 FEATURES = 20_000
 #: Bytes of word beginnings that count beside whole words.
@@ -179,7 +180,7 @@ def fit_weights(text: np.ndarray, word: np.ndarray, toxic: np.ndarray, words: in
     """
     held = np.bincount(text, minlength=len(toxic)) + 1.0
     step = 1 / (np.bincount(word, held[text], words) / 4 + PENALTY)
-    base_step = 4 / held.sum()
+    base_step = 4 / max(1.0, held.sum())
     weights, base = np.zeros(words), 0.0
     ahead, base_ahead = weights, base
     for i in range(STEPS):
@@ -192,21 +193,22 @@ def fit_weights(text: np.ndarray, word: np.ndarray, toxic: np.ndarray, words: in
     return weights, base
 
 
-def fit(docs: DataFrame, labelled: DataFrame) -> Model:
-    """Learn characters from all ``docs`` and telling words from ``labelled`` (doc_id, text, toxic 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn characters from all ``docs`` and telling words from those with ``labels`` (doc_id, toxic 0 or 1).
 
-    At most about ``SAMPLE`` texts of each class are used; copies count once.
-    Rows without a label are skipped.
+    At most ``SAMPLE`` labels of each class are used; copies of a text count
+    once, and rows without a label or text are skipped.
     """
     counts = count_sequences(docs.select("text", F.lit(0).alias("part")), letters(), ORDER).toArrow()
     table = np.zeros(SYMBOLS**ORDER)
     table[counts["sequence"].to_numpy()] = counts["n"].to_numpy()
     characters = probabilities(table, SYMBOLS, ORDER)
 
-    known = labelled.where("toxic in (0, 1) and text is not null").select("doc_id", "text", F.col("toxic").cast("int"))
-    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, SAMPLE / max(SAMPLE, sizes.get(1, 0))).otherwise(SAMPLE / max(SAMPLE, sizes.get(0, 0)))
-    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    sample = [marks.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for k in (0, 1)]
+    # At most 2 * SAMPLE small rows, so the texts need not move to meet them.
+    known = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample[0].union(sample[1])), "doc_id")
+    known = cut_lineage(known)
 
     def texts(toxic: int) -> DataFrame:
         rows = known.where(F.col("toxic") == toxic)
@@ -230,23 +232,20 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Model:
     often = per_word.orderBy(F.desc("count"), "word").limit(FEATURES).toArrow()
     often = often.filter(pa.array(least_share(often["count"].to_numpy(), 0) > 0.5))
     keys = np.sort(often["word"].to_numpy().view(np.uint64))
+    clean = texts(0).mapInArrow(words(keys), "text long, word long").groupBy("word").count().toArrow()
+    clean = dict(zip(clean["word"].to_pylist(), clean["count"].to_pylist()))
+    clean = np.array([clean.get(word, 0) for word in often["word"].to_pylist()], np.int64)
+    telling = least_share(often["count"].to_numpy(), clean) > 0.5
+    keys = np.sort(often["word"].to_numpy()[telling].view(np.uint64))
     found = [texts(k).mapInArrow(words(keys), "text long, word long").toArrow() for k in (0, 1)]
-    places = [np.searchsorted(keys, f["word"].to_numpy().view(np.uint64)) for f in found]
-    clean, toxic = (np.bincount(p, minlength=len(keys)) for p in places)
-    telling = least_share(toxic, clean) > 0.5
-    pairs = [telling[p] for p in places]
-    own, text = np.unique(
-        np.concatenate([f["text"].to_numpy()[p] for f, p in zip(found, pairs)]), return_inverse=True
-    )
+    own, text = np.unique(np.concatenate([f["text"].to_numpy() for f in found]), return_inverse=True)
     label = np.zeros(len(own))
-    label[text[pairs[0].sum() :]] = 1
+    label[text[len(found[0]) :]] = 1
     # Texts without any telling word count too; they set the base.
     without = [texts(k).count() - n for k, n in ((0, (label == 0).sum()), (1, (label == 1).sum()))]
     label = np.concatenate([label, np.zeros(without[0]), np.ones(without[1])])
-    number = np.cumsum(telling) - 1
-    word = number[np.concatenate([p[kept] for p, kept in zip(places, pairs)])]
-    weights, base = fit_weights(text, word, label, int(telling.sum()))
-    return Model(characters, keys[telling], weights, base)
+    word = np.searchsorted(keys, np.concatenate([f["word"].to_numpy() for f in found]).view(np.uint64))
+    return Model(characters, keys, *fit_weights(text, word, label, len(keys)))
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -275,8 +274,7 @@ def held_out() -> Column:
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
     """A model of the documents' characters and of the labels outside the held-out fold."""
-    marks = labels.where(~held_out()).select("doc_id", "toxic")
-    return fit(docs, docs.select("doc_id", "text").join(marks, "doc_id"))
+    return fit(docs, labels.where(~held_out()))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def model(spark, documents):
     rows = corpus(1, 400)
     docs = documents([t for t, _ in rows])
     labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(rows)] + [(0, None)], "doc_id long, toxic int")
-    return fit(docs, docs.join(labels, "doc_id"))
+    return fit(docs, labels)
 
 
 def scores(documents, model, texts):
