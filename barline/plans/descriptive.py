@@ -73,6 +73,11 @@ def time_span_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.time_span(common.panel(spark, source_dir))
 
 
+def panel_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of missing hours per feed and series, since lookbacks count rows as if they were hours."""
+    return Q.missing_runs(common.closes(spark, source_dir))
+
+
 def hour_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.hour_duplicates(common.export(spark, source_dir))
 

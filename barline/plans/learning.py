@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from barline.operators import direction as DIR
 from barline.operators import models as ML
+from barline.operators import neighbours as KN
 from barline.operators import scaling as SC
 from barline.operators import splits as SP
 from barline.plans import preparation as PR
 from barline.plans import reduction as RD
-from barline.session import work_dir
+from barline.session import cut_lineage, work_dir
 from barline.sources.tables import write_table
 
 
@@ -54,6 +55,15 @@ def huber_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     return holdout_regression(spark, source_dir, lambda train: ML.huber(train.count()))
 
 
+def knn_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The index of holdout hours as the mean of the five training hours most like them."""
+    features = RD.sentiment_features()
+    rows = RD.sentiment_model_rows(spark, source_dir).select("feed_id", "ts", *features, F.col(RD.SENTIMENT).alias("label"))
+    z = SP.with_position(SC.standardize(rows, features, keep=["feed_id", "ts", "label"]))
+    z = cut_lineage(z.select("feed_id", "ts", "pos", "n", "label", F.array(*features).alias("x")))
+    return KN.nearest_mean(z, F.col("pos") < SP.train_size(F.col("n")))
+
+
 def direction_classifier_holdout(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Boosted classifier on the first 80% of the daily up/down rows; calls on the rest."""
     out_dir = out_dir or work_dir(spark, "direction_holdout")
