@@ -121,12 +121,6 @@ def closes_long(panel: DataFrame) -> DataFrame:
     return panel.filter(F.col("field").isin("close", "value"))
 
 
-def select_group(panel: DataFrame, catalog: DataFrame, group: str) -> DataFrame:
-    """Panel rows whose series belongs to ``group`` (exact name)."""
-    members = catalog.filter(F.col("group") == F.lit(group)).select("series").distinct()
-    return panel.join(F.broadcast(members), "series", "left_semi").select(*PANEL_COLUMNS)
-
-
 def sentiment_features_wide(wide: DataFrame) -> DataFrame:
     """Close-or-value columns on hours where all 29 are present (features and target)."""
     return complete_close_panel(wide)

@@ -96,8 +96,8 @@ def wide_close_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def select_asset_group(spark: SparkSession, source_dir: str, group: str = "commodity") -> DataFrame:
     export = common.export(spark, source_dir)
-    catalog = C.catalog_frame(spark, export.columns)
-    return P.select_group(P.hourly_panel(export), catalog, group)
+    members = [c.raw_name for c in C.series_columns(export.columns) if c.group == group]
+    return P.hourly_panel(export.select("feed_id", "datetime", *members))
 
 
 # ---------------------------------------------------------------- series
@@ -113,7 +113,7 @@ def period_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def horizon_returns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.horizon_returns(common.closes(spark, source_dir))
+    return S.horizon_returns(common.closes(spark, source_dir, *S.KEY_ASSETS))
 
 
 def forward_returns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,12 +161,12 @@ def group_matrices(closes_wide: DataFrame) -> DataFrame:
 
 
 def group_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return group_matrices(P.close_columns(common.wide(spark, source_dir)))
+    return group_matrices(common.closes_wide(spark, source_dir))
 
 
 def btc_correlation_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every other close series ranked by |r| with BTC, sign kept."""
-    closes_wide = P.close_columns(common.wide(spark, source_dir))
+    closes_wide = common.closes_wide(spark, source_dir)
     others = [s for s in C.close_series() if s != TARGET_SERIES]
     corr = R.target_correlations(
         closes_wide, ["feed_id"], TARGET_SERIES, others, columns=_close_map()
@@ -200,7 +200,7 @@ def sentiment_top_features(spark: SparkSession, source_dir: str, k: int = 30, th
 
 def sentiment_weekly_shift_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation of the index with BTC's trailing 1- and 168-row returns on the same hour."""
-    closes = common.closes(spark, source_dir)
+    closes = common.closes(spark, source_dir, TARGET_SERIES, SENTIMENT_SERIES)
     btc = closes.filter(F.col("series") == TARGET_SERIES)
     rets = S.lagged_returns(btc, {1: 1, 168: 168})
     index = closes.filter(F.col("series") == SENTIMENT_SERIES).select(
@@ -208,7 +208,7 @@ def sentiment_weekly_shift_effect(spark: SparkSession, source_dir: str) -> DataF
     )
     # A feed too short for a weekly return still gets its row, with no pairs.
     shifts = F.explode(F.array(F.lit(1), F.lit(168))).alias("k")
-    every = closes.select("feed_id").distinct().select("feed_id", shifts)
+    every = common.export(spark, source_dir).select("feed_id").distinct().select("feed_id", shifts)
     paired = every.join(rets.join(index, ["feed_id", "ts"]), ["feed_id", "k"], "left")
     stats = paired.groupBy("feed_id", "k").agg(
         F.regr_count("index", "ret").alias("n"),

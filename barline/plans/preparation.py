@@ -28,7 +28,7 @@ def price_features() -> list[str]:
 
 
 def btc_closes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return common.closes(spark, source_dir).filter(F.col("series") == TARGET).select("feed_id", "ts", "value")
+    return common.closes(spark, source_dir, TARGET).select("feed_id", "ts", "value")
 
 
 def split_panel(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def sentiment_component_scores(spark: SparkSession, source_dir: str) -> DataFram
     loadings = RD.component_loadings(stats, features, 0.90)
     z = SC.standardize(rows, features, keep=["feed_id", "ts"])
     scores = RD.component_scores(z, loadings, features, ["feed_id", "ts"])
-    index = common.closes(spark, source_dir).filter(F.col("series") == "fear greed").select(
+    index = common.closes(spark, source_dir, "fear greed").select(
         "feed_id", "ts", F.col("value").alias("y")
     )
     return scores.join(index, ["feed_id", "ts"])
