@@ -21,7 +21,7 @@ from barline.operators import splits as SP
 from barline.plans import preparation as PR
 from barline.plans import reduction as RD
 from barline.session import cut_lineage, work_dir
-from barline.sources.tables import write_table
+from barline.sources.tables import read_table, write_table
 
 
 def sentiment_holdout_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def direction_classifier_holdout(spark: SparkSession, source_dir: str, out_dir:
     calls = scored.select("feed_id", "ts", "label", F.col("prediction").cast("int").alias("prediction"))
     path = os.path.join(out_dir, "calls")
     write_table(calls, path)
-    calls = spark.read.parquet(path)
+    calls = read_table(spark, path, calls.schema)
     write_table(DIR.classification_report(calls), os.path.join(out_dir, "report"))
     return calls
 
@@ -107,7 +107,7 @@ def walk_forward_direction_backtest(spark: SparkSession, source_dir: str, out_di
     calls = walk_forward_calls(spark, weekly, PR.weekly_folds(weekly))
     path = os.path.join(out_dir, "calls")
     write_table(calls, path)
-    calls = spark.read.parquet(path)
+    calls = read_table(spark, path, calls.schema)
     write_table(DIR.direction_scores(calls), os.path.join(out_dir, "scores"))
     write_table(DIR.confusion_matrix(calls), os.path.join(out_dir, "confusion"))
     return calls

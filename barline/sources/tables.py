@@ -1,57 +1,82 @@
-"""Written tables: idempotent overwrite and keyed merge.
-
-Tables are Parquet folders partitioned by ``feed_id`` (or another key).
-Writes use dynamic partition overwrite, so a rerun replaces exactly the
-partitions it touches and never duplicates rows; Spark's commit protocol stages
-files and moves them only when the job commits, so a stopped write leaves the
-previous partitions in place.
-
-``merge_by_key`` upserts a batch: for every partition the batch touches, the
-stored rows whose key is absent from the batch are kept and the batch's rows
-added. The merged partitions are checkpointed into the shared checkpoint
-folder before the overwrite, so the write never reads the files it replaces.
+"""Written tables that readers always find whole: versioned partitions and a snapshot.
+
+A write adds files of a new version and never touches old ones:
+
+    data/version=<id>/part=<partition>/...    rows, every column included
+    snapshots/<number>                        which version of each partition counts
+
+Only when all files are there does a new snapshot name them, and readers follow
+the last snapshot that was finished. A job that stops anywhere in between leaves
+the table as it was. A rerun adds the same rows as one more version, so nothing
+is counted twice. Files of older versions stay until a retention job removes them.
+
+One job writes to a table at a time.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barline.session import cut_lineage
+_SNAPSHOT = "part string, version string"
+
+
+def _snapshots(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Numbers of all snapshots, and whether the write of each has ended."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(f"{path}/snapshots")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return {}
+    entries = [status.getPath() for status in fs.listStatus(folder)]
+    return {int(p.getName()): fs.exists(hadoop.Path(p, "_SUCCESS")) for p in entries}
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds committed data: a visible file or partition folder.
+    """True once a write to ``path`` has ended."""
+    return any(_snapshots(spark, path).values())
 
-    Dynamic partition overwrite commits by moving partition folders into
-    place and writes no root marker, so visible entries are what counts;
-    staging folders start with a dot and are ignored.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not name.startswith((".", "_")):
-            return True
-    return False
+
+def _snapshot(spark: SparkSession, path: str) -> DataFrame:
+    finished = [number for number, done in _snapshots(spark, path).items() if done]
+    if not finished:
+        return spark.createDataFrame([], _SNAPSHOT)
+    return spark.read.schema(_SNAPSHOT).parquet(f"{path}/snapshots/{max(finished)}")
+
+
+def _with_part(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    return df.withColumn("part", F.concat_ws("|", F.lit("rows"), *(F.col(c).cast("string") for c in partition_by or [])))
+
+
+def _live_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of the last snapshot with their ``part``."""
+    live = _snapshot(spark, path)
+    if live.isEmpty():
+        return spark.createDataFrame([], schema).withColumn("part", F.lit(""))
+    stored = T.StructType([*schema.fields, T.StructField("version", T.StringType()), T.StructField("part", T.StringType())])
+    return spark.read.schema(stored).parquet(f"{path}/data").join(F.broadcast(live), ["version", "part"]).drop("version")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite the partitions present in ``df``; others stay as they are."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions present in ``df``, or the whole table if it has none; others stay."""
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    rows = _with_part(df, partition_by).withColumn("version", F.lit(version))
+    # Few files for each partition, and more for a large one.
+    rows.hint("rebalance", "part").write.mode("append").partitionBy("version", "part").parquet(f"{path}/data")
+    written = spark.read.schema(_SNAPSHOT).parquet(f"{path}/data").where(F.col("version") == version).distinct()
+    live = written.select("part", "version")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        live = _snapshot(spark, path).join(live.select("part"), "part", "left_anti").unionByName(live)
+    number = max(_snapshots(spark, path), default=-1) + 1
+    live.coalesce(1).write.parquet(f"{path}/snapshots/{number}")
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return _live_rows(spark, path, schema).select(*schema.fieldNames())
 
 
 def merge_by_key(
@@ -68,15 +93,9 @@ def merge_by_key(
     batch key takes the batch's row. Running the same batch twice leaves the
     same table. Returns the table as read back.
     """
-    batch = batch.dropDuplicates(keys)
-    if table_exists(spark, path):
-        stored = read_table(spark, path, schema)
-        touched = batch.select(*partition_by).distinct()
-        kept = stored.join(touched, partition_by, "left_semi").join(
-            batch.select(*keys), keys, "left_anti"
-        )
-        merged = cut_lineage(kept.unionByName(batch.select(*stored.columns)))
-    else:
-        merged = batch
-    write_table(merged, path, partition_by)
+    schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    batch = _with_part(batch.dropDuplicates(keys), partition_by)
+    stored = _live_rows(spark, path, schema).join(batch.select("part").distinct(), "part", "left_semi")
+    kept = stored.join(batch.select(*keys), keys, "left_anti").select(*schema.fieldNames())
+    write_table(kept.unionByName(batch.select(*schema.fieldNames())), path, partition_by)
     return read_table(spark, path, schema)
