@@ -14,6 +14,7 @@ from barline.operators import quality as Q
 from barline.operators import series as S
 from barline.plans import common
 from barline.session import work_dir
+from barline.sources import archives as AR
 from barline.sources.tables import merge_by_key, read_table, write_table
 
 TARGET_SERIES = "BTC"
@@ -41,6 +42,16 @@ def hourly_panel_ingest(spark: SparkSession, source_dir: str, out_dir: str | Non
     return ingest(spark, common.export(spark, source_dir), out_dir)
 
 
+def zipped_export_read(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The merged export as delivered in ZIP archives; a report names those without a readable one."""
+    out_dir = out_dir or work_dir(spark, "zipped_export")
+    archives = spark.read.parquet(common.table_path(source_dir, "export_archives"))
+    path = os.path.join(out_dir, "archives")
+    report = AR.archive_report(archives)
+    write_table(report, path)
+    return AR.archived_export(archives, read_table(spark, path, report.schema))
+
+
 def upsert_export(spark: SparkSession, batch: DataFrame, panel_path: str) -> DataFrame:
     """Merge a later export into a written panel: keys in the batch take its values."""
     return merge_by_key(
