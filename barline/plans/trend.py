@@ -79,3 +79,8 @@ def cubic_response_curves(spark: SparkSession, source_dir: str, points: int = 30
     return grid.join(coef, keys).select(
         "feed_id", "component", "point", F.col("score").alias("x"), CU.cubic_value(F.col("score")).alias("y")
     )
+
+
+def lowess_response_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fear and greed index smoothed over each sentiment component's score, at every hour."""
+    return CU.smoothed(sentiment_component_scores(spark, source_dir), ["feed_id", "component"], "score", "y")
