@@ -13,10 +13,9 @@ bring similar documents together: at the least similarity that counts, a pair
 shares no band with a chance below one in a million.
 
 Bands only say which documents to compare. Candidates that hang together meet
-in groups of bounded size, where full sets decide. Documents already known to
-be connected are not compared again, so groups of thousands of near copies take
-few comparisons, and what comes out are links that connect each group, not all
-pairs. Documents with equal sets are treated as one throughout.
+in groups of bounded size, where full sets decide: a product of matrices counts
+what each two sets share. What comes out are links that connect each group, not
+all pairs. Documents with equal sets are treated as one throughout.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ from barline.session import cut_lineage
 
 BANDS, ROWS = 48, 6
 #: Documents of a candidate cluster that are compared with as many others at once.
-BLOCK = 2048
+BLOCK = 1024
 
 
 def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -99,27 +98,39 @@ def _sketched(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n long, set1 long, set2 long, bands array<long>")
 
 
-def connecting_links(ids: list[int], sets: list[set[int]], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all documents which similar sets connect; none is compared without need."""
-    groups: list[list[int]] = []
-    links = []
-    for i, own in enumerate(sets):
-        joined, apart = [i], []
-        for group in groups:
-            for at, j in enumerate(group):
-                other = sets[j]
-                if 100 * min(len(own), len(other)) < percent * max(len(own), len(other)):
-                    continue
-                shared = len(own & other)
-                if 100 * shared >= percent * (len(own) + len(other) - shared):
-                    links.append((ids[i], ids[j]))
-                    # Who links once is likely to link again.
-                    group[0], group[at] = group[at], group[0]
-                    joined = group + joined
-                    break
-            else:
-                apart.append(group)
-        groups = [*apart, joined]
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two sets share, by products of membership matrices."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # An element of one set adds to that set's own count only.
+    common = count[column] > 1
+    owner, column = owner[common], np.unique(column[common], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for lo in range(0, int(column[-1]) + 1 if len(column) else 0, 1024):
+        a, b = np.searchsorted(column, (lo, lo + 1024))
+        member = np.zeros((len(sets), 1024), np.float32)
+        member[owner[a:b], column[a:b] - lo] = 1
+        shared += member @ member.T
+    return shared
+
+
+def connecting_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all documents which similar sets connect, fewer than there are documents."""
+    shared = shared_counts(sets)
+    size = np.array([len(s) for s in sets], np.float32)
+    linked = (100 + percent) * shared >= percent * (size[:, None] + size)
+    links, unseen = [], np.ones(len(ids), bool)
+    for start in range(len(ids)):
+        reached = [start] if unseen[start] else []
+        unseen[start] = False
+        while reached:
+            i = reached.pop()
+            new = np.flatnonzero(linked[i] & unseen)
+            unseen[new] = False
+            links.extend((ids[i], ids[j]) for j in new)
+            reached.extend(new.tolist())
     return links
 
 
@@ -142,7 +153,7 @@ def _verified(texts: DataFrame, length: int, percent: int) -> DataFrame:
                         yield close()
                     held, ids, sets = group, [], []
                 ids.append(id_)
-                sets.append(set(keys.tolist()))
+                sets.append(keys)
         if len(ids) > 1:
             yield close()
 
