@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barline.llm.characters import count_sequences, probabilities
-from barline.llm.words import ALPHANUMERIC_LOWER, chunks, find_words, pair_keys, span_keys
+from barline.llm.words import ALPHANUMERIC_LOWER, chunks, find_words, pair_keys, span_keys, text_bytes
 from barline.session import cut_lineage
 
 #: Letters that digits and signs stand for.
@@ -79,7 +79,7 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self._log = np.log(model).tolist()
-        self.word = lru_cache(200_000)(self._word)
+        self.word = lru_cache(50_000)(self._word)
 
     def _extend(self, state: int, text: str) -> tuple[int, float]:
         cost = 0.0
@@ -148,10 +148,12 @@ class Model(NamedTuple):
 
 def _text_keys(column: pa.Array, restorer: Restorer) -> Iterator[np.ndarray]:
     """Distinct keys of the words and word beginnings of each restored text."""
-    texts = pa.array([restorer.text(t or "").encode() for t in column.to_pylist()], pa.binary())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[: len(texts) + 1].astype(np.int64)
-    data = np.frombuffer(data or b"", np.uint8)
+    for at in range(0, len(column), 1000):
+        yield from _restored_keys([restorer.text(t or "") for t in column[at : at + 1000].to_pylist()])
+
+
+def _restored_keys(texts: list[str]) -> Iterator[np.ndarray]:
+    data, offsets = text_bytes(pa.array(texts, pa.string()))
     for lo, hi in chunks(offsets):
         words = find_words(data, offsets[lo : hi + 1], ALPHANUMERIC_LOWER)
         value = ALPHANUMERIC_LOWER[words.data]
