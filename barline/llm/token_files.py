@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,7 +39,7 @@ from barline.llm.words import CHUNK_BYTES, SPACED, Words, chunks, column_words
 from barline.session import work_dir
 
 #: Number of ids at which a file is closed.
-FILE_IDS = 1 << 24
+FILE_IDS = 1 << 22
 _STRIDE = 256
 
 
@@ -122,7 +123,7 @@ class WordIds(dict):
 
     MARK = "\0"
     #: Words that a worker remembers before it starts afresh.
-    LIMIT = 600_000
+    LIMIT = 400_000
 
     def __init__(self, path: str):
         super().__init__()
@@ -137,7 +138,7 @@ class WordIds(dict):
 
     def _forget(self) -> None:
         self.clear()
-        self._flat, self._ends = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+        self._flat, self._ends = array("i"), array("q", [0])
 
     def _learn(self, words: list[bytes]) -> None:
         texts = [w.decode() for w in words]
@@ -149,8 +150,8 @@ class WordIds(dict):
             single = self._ids(texts)
             ids, ends = np.array([i for w in single for i in w], np.int64), np.cumsum([len(w) for w in single])
         self.update(zip(words, range(len(self), len(self) + len(words))))
-        self._flat = [np.concatenate([*self._flat, ids])]
-        self._ends = [np.concatenate([*self._ends, ends + self._ends[-1][-1]])]
+        self._ends.frombytes((ends + self._ends[-1]).astype(np.int64).tobytes())
+        self._flat.frombytes(ids.astype(np.int32).tobytes())
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of consecutive texts, and where each text's ids begin and end."""
@@ -163,10 +164,11 @@ class WordIds(dict):
         if new:
             self._learn(new)
         place = np.fromiter(map(self.__getitem__, distinct), np.int64, len(distinct))[which]
-        begin, end = self._ends[0][place], self._ends[0][place + 1]
+        known, flat = np.asarray(self._ends), np.asarray(self._flat)
+        begin, end = known[place], known[place + 1]
         total = np.concatenate([[0], np.cumsum(end - begin)])
         at = np.repeat(begin - total[:-1], end - begin) + np.arange(total[-1])
-        return self._flat[0][at], total[words.first]
+        return flat[at], total[words.first]
 
 
 @lru_cache(2)
