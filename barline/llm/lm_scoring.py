@@ -1,11 +1,14 @@
 """Documents scored by how much better a target language model predicts them than a background one.
 
-Two character models of the same order, smoothing and vocabulary are counted in
-one pass: the target model over chosen documents, the background model over
-all. Their difference in loss, averaged over a document's tokens, is low for
-documents like the target ones and high for others. Tokens are UTF-8 bytes
-folded to 44 symbols, which bounds both models by 44 ** order numbers, whatever
-the corpus; all documents are counted.
+Two models of words and pairs of words, with the same smoothing and vocabulary,
+are counted in one pass: the target model over chosen documents, the background
+model over all. Their difference in loss, averaged over a document's tokens, is
+low for documents like the target ones and high for others.
+
+Both models are one distributed table, which grows with the corpus and is never
+gathered in one place. Documents are dealt into blocks of similar size. Each
+block asks for the counts of its distinct words and pairs, so even the
+commonest word is asked for once a block and no key outgrows the others.
 """
 
 from __future__ import annotations
@@ -14,76 +17,165 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barline.llm.characters import count_sequences, probabilities, sequences
-from barline.llm.words import chunks, text_bytes
+from barline.llm.words import ALL_BYTES, chunks, pair_keys, span_keys, text_bytes
 
-ORDER = 4
+#: Bytes of text whose words are counted together, and that a block of scored documents has about.
+COUNT_BYTES, BLOCK_BYTES = 1 << 24, 1 << 24
+#: Draws that each context adds from the distribution behind it.
+STRENGTH = 5.0
+#: The token before and after each text. Keys of words are even, those of pairs odd.
+EDGE = np.uint64(2)
+#: Keys of rows that hold the number of tokens and the size of the vocabulary.
+TOKENS, VOCABULARY = 0, 4
 
+_SPACE, _WORD, _ALONE = 0, 1, 2
 
-def symbols() -> np.ndarray:
-    """The shared vocabulary: a symbol for every byte value.
 
-    0 white space and control characters, 1-26 letters, 27 digits, 28 , 29 . 30
-    other ASCII, 31 ! and ?, 32-35 first bytes of longer characters, 36-43 their other bytes.
+def _kinds() -> np.ndarray:
+    """What a character is, by its first two bytes: white space, part of a word, or a token of its own.
+
+    Alone stand ASCII signs, Thai, Lao, Burmese and Khmer characters, and all from U+2000 on:
+    typographic signs, Chinese, Japanese and Korean characters, emoji.
     """
-    table = np.full(256, 30, np.int64)
-    table[:33] = 0
-    for first in (65, 97):
-        table[first : first + 26] = np.arange(1, 27)
-    table[48:58] = 27
-    table[[44, 46, 33, 63]] = [28, 29, 31, 31]
-    table[128:192] = 36 + np.arange(64) % 8
-    table[192:] = 32 + np.arange(64) % 4
-    return table
-
-
-def fit_models(docs: DataFrame, target: str = "target", text_col: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Log-probabilities of every sequence under the target and the background model.
-
-    ``target`` names a boolean column; null counts as false. The background
-    covers all documents, the target ones too.
+    table = np.full((256, 256), _WORD, np.uint8)
+    table[:33] = table[127] = _SPACE
+    table[[b for b in range(33, 127) if not chr(b).isalnum()]] = _ALONE
+    table[0xC2, 0xA0] = _SPACE
+    table[0xE0, 0xB8:] = table[0xE1, 0x80:0x83] = table[0xE1, 0x9E:0xA0] = _ALONE
+    table[0xE2:] = _ALONE
+    return table.ravel()
+
+
+_KINDS = _kinds()
+
+
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the tokens of consecutive texts, an edge before each text and after the last, and where each edge is."""
+    data, bounds = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+    heads = bounds[:-1][np.diff(bounds) > 0]
+    first = (data & 0xC0) != 0x80
+    first[heads] = True
+    at = np.flatnonzero(first)
+    kind = _KINDS[data[at].astype(np.int64) * 256 + np.append(data, 0)[at + 1]]
+    joined = np.zeros(len(at) + 1, bool)
+    joined[1:-1] = (kind[1:] == _WORD) & (kind[:-1] == _WORD)
+    joined[np.searchsorted(at, heads)] = False
+    start = at[(kind != _SPACE) & ~joined[:-1]]
+    end = np.append(at[1:], len(data))[(kind != _SPACE) & ~joined[1:]]
+    key = span_keys(ALL_BYTES[data], start, end) & ~np.uint64(1)
+    edges = np.searchsorted(start, bounds)
+    return np.insert(key, edges, EDGE), edges + np.arange(len(edges))
+
+
+def column_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for the texts of a column, cut in chunks that stay in the CPU cache."""
+    data, offsets = text_bytes(column)
+    keys, edges, n = [], [], 0
+    for lo, hi in chunks(offsets):
+        key, edge = tokens(data, offsets[lo : hi + 1])
+        keys.append(key[:-1])
+        edges.append(edge[:-1] + n)
+        n += len(key) - 1
+    return np.concatenate([*keys, [EDGE]]), np.concatenate([*edges, [n]]).astype(np.int64)
+
+
+def _pairs(key: np.ndarray) -> np.ndarray:
+    return pair_keys(key[:-1], key[1:]) | np.uint64(1)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order, each once, and how often they occur."""
+    keys = np.sort(keys)
+    at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[at], np.diff(np.append(at, len(keys)))
+
+
+def fit_models(docs: DataFrame, target: str = "target", text_col: str = "text") -> DataFrame:
+    """How often each word and pair of words occurs in the target documents and in all.
+
+    ``target`` names a boolean column; null counts as false. Returns ``ngram``,
+    ``target`` and ``background``.
     """
-    part = F.coalesce(F.col(target), F.lit(False)).cast("int")
-    counts = count_sequences(docs.select(F.col(text_col).alias("text"), part.alias("part")), symbols(), ORDER).toArrow()
-    base = int(symbols().max()) + 1
-    tables = np.zeros((2, base**ORDER))
-    tables[counts["part"].to_numpy(), counts["sequence"].to_numpy()] = counts["n"].to_numpy()
-    tables[0] += tables[1]
-    background, wanted = (np.log(probabilities(t, base, ORDER)).astype(np.float32) for t in tables)
-    return wanted, background
-
-
-def score_documents(
-    docs: DataFrame, models: tuple[np.ndarray, np.ndarray], id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = batch.column("wanted")
+            for part in (True, False):
+                own = batch.filter(wanted if part else pc.invert(wanted))
+                for lo, hi in chunks(text_bytes(own.column("text"))[1], COUNT_BYTES):
+                    # The last edge only ends the last text, so it counts in a pair but not as a word.
+                    key, _ = column_tokens(own.column("text").slice(lo, hi - lo))
+                    found, n = _distinct(np.concatenate([key[:-1], _pairs(key)]))
+                    columns = [pa.array(found.view(np.int64)), pa.array(n * part), pa.array(n)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["ngram", "target", "background"])
+
+    rows = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("wanted"))
+    # Joins drop null keys, of which there are none. Dropped here, all uses of the models have the same plan and share one count.
+    counts = rows.mapInArrow(count, "ngram long, target long, background long").where("ngram is not null")
+    return counts.groupBy("ngram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+
+
+def _block_totals(models: DataFrame, blocks: int) -> DataFrame:
+    """For each block, the numbers of tokens and the size of the shared vocabulary, as rows of the models."""
+    word = F.col("ngram") % 2 == 0
+    total = lambda c: F.coalesce(F.sum(F.when(word, F.col(c))), F.lit(0))
+    sums = models.agg(total("target").alias("t"), total("background").alias("b"), F.count(F.when(word, 1)).alias("v"))
+    row = lambda key, t, b: F.struct(F.lit(key).cast("long").alias("ngram"), F.col(t).alias("target"), F.col(b).alias("background"))
+    rows = sums.select(F.inline(F.array(row(TOKENS, "t", "b"), row(VOCABULARY, "v", "v"))))
+    return models.sparkSession.range(blocks).select(F.col("id").alias("block")).crossJoin(F.broadcast(rows))
+
+
+def score_documents(docs: DataFrame, models: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Losses per token under both models, in nats, and their difference.
 
-    Returns the id column, ``n_tokens`` (bytes and the end), ``target_loss``,
+    Returns the id column, ``n_tokens`` (words, signs and the end), ``target_loss``,
     ``background_loss`` and ``loss_difference``. A null text is empty: its only
     token is the end.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(models)
-    classes = symbols()
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            for lo, hi in chunks(offsets):
-                found, begin, end = sequences(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1], classes, ORDER)
-                losses = []
-                for model in sent.value:
-                    total = np.concatenate([[0.0], np.cumsum(model[found], dtype=np.float64)])
-                    losses.append((total[begin] - total[end]) / (end - begin))
-                numbers = [pa.array(end - begin), *map(pa.array, losses), pa.array(losses[0] - losses[1])]
-                names = [id_col, "n_tokens", "target_loss", "background_loss", "loss_difference"]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), *numbers], names=names)
-
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("__text"))
-    kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    placed = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition(blocks, "block")
+
+    def ask(group: pa.Table) -> pa.Table:
+        key, _ = column_tokens(pa.concat_arrays(group["text"].chunks))
+        found, _ = _distinct(np.concatenate([key, _pairs(key)]))
+        return pa.table({"block": pa.repeat(group["block"][0], len(found)), "ngram": found.view(np.int64)})
+
+    def score(group: pa.Table, known: pa.Table) -> pa.Table:
+        # A block that no document fell into has totals only.
+        key, edges = column_tokens(pa.concat_arrays([*group["text"].chunks, pa.array([], group["text"].type)]))
+        ngram = known["ngram"].to_numpy()
+        order = np.argsort(ngram)
+        ngram = ngram[order]
+
+        def places(keys: np.ndarray) -> np.ndarray:
+            """Rows of the keys in the models; those that no document taught get the row after the last."""
+            at = np.searchsorted(ngram, keys.view(np.int64))
+            return np.where(np.append(ngram, 0)[at] == keys.view(np.int64), at, len(ngram)) if len(ngram) else at
+
+        word, pair = places(key), places(_pairs(key))
+        total, vocabulary = np.searchsorted(ngram, [TOKENS, VOCABULARY])
+        losses = []
+        for name in ("target", "background"):
+            n = np.append(known[name].to_numpy()[order], 0)
+            single = (n[word] + STRENGTH / (n[vocabulary] + 1)) / (n[total] + STRENGTH)
+            chance = (n[pair] + STRENGTH * single[1:]) / (n[word[:-1]] + STRENGTH)
+            sums = np.append(0.0, np.cumsum(-np.log(chance)))
+            losses.append(np.diff(sums[edges]) / np.diff(edges))
+        return pa.table([group["id"], np.diff(edges), *losses, losses[0] - losses[1]], names=names)
+
+    names = [id_col, "n_tokens", "target_loss", "background_loss", "loss_difference"]
+    asked = placed.groupBy("block").applyInArrow(ask, "block long, ngram long")
+    # Both sides grow with the corpus, so they are merged at every size.
+    known = asked.join(models.hint("merge"), "ngram").select("block", "ngram", "target", "background")
+    known = known.unionByName(_block_totals(models, blocks))
+    kind = rows.schema["id"].dataType.simpleString()
+    return placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, f"`{id_col}` {kind}, n_tokens long, target_loss double, background_loss double, loss_difference double"
     )
 

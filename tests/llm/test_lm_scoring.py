@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from barline.llm.characters import probabilities, sequences
-from barline.llm.lm_scoring import fit_models, score_documents
+from barline.llm.lm_scoring import fit_models, score_documents, tokens
 from pyspark.sql import functions as F
 
 
@@ -36,10 +36,48 @@ def test_held_out_documents_are_told_apart(documents):
     assert len(rows) == len(texts)
     held_out = [rows[i].loss_difference for i in range(40, 60)]
     assert max(held_out) < min(rows[i].loss_difference for i in range(60, 120))
-    assert [rows[i].n_tokens for i in (120, 121, 122)] == [1, 1, 100_001]
+    assert [rows[i].n_tokens for i in (120, 121, 122)] == [1, 1, 2]
     assert rows[120].loss_difference == rows[121].loss_difference
 
 
 def test_empty_table(documents):
     docs = documents([]).withColumn("target", F.lit(True))
     assert score_documents(docs, fit_models(docs)).count() == 0
+
+
+def test_tokens_are_words_signs_and_characters_without_spaces():
+    texts = ["Ja, ja", "", "это 東京", "a\u00a0b"]
+    data = [t.encode() for t in texts]
+    key, edges = tokens(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    assert np.diff(edges).tolist() == [4, 1, 4, 3]
+    assert len({*key.tolist()}) == 9
+
+
+def test_models_grow_with_the_words_of_the_corpus(documents):
+    counted = [
+        fit_models(documents([f"word{i} word{i + 1}" for i in range(n)]).withColumn("target", F.lit(False))).count()
+        for n in (1_000, 10_000)
+    ]
+    # Each text brings a word and three pairs: with its start, within, and with its end.
+    assert counted == [4 * 1_000 + 2, 4 * 10_000 + 2]
+
+
+def test_different_letters_are_told_apart(documents):
+    docs = documents(["жар пар"] * 20 + ["вор бор"] * 20 + ["жар", "вор"]).withColumn("target", F.col("doc_id") < 20)
+    rows = {r.doc_id: r.loss_difference for r in score_documents(docs, fit_models(docs)).collect()}
+    assert rows[40] < 0 < rows[41]
+
+
+def test_losses_follow_the_counts(documents):
+    docs = documents(["a b", "a c", "a"]).withColumn("target", F.col("doc_id") == 0)
+    row = next(r for r in score_documents(docs, fit_models(docs)).collect() if r.doc_id == 0)
+
+    def loss(words, total, pairs):
+        single = lambda w: (words.get(w, 0) + 5 / 5) / (total + 5)
+        steps = [("", "a"), ("a", "b"), ("b", "")]
+        return -sum(np.log((pairs.get(s, 0) + 5 * single(s[1])) / (words.get(s[0], 0) + 5)) for s in steps) / 3
+
+    background = loss({"": 3, "a": 3, "b": 1, "c": 1}, 8, {("", "a"): 3, ("a", "b"): 1, ("b", ""): 1})
+    wanted = loss({"": 1, "a": 1, "b": 1}, 3, {("", "a"): 1, ("a", "b"): 1, ("b", ""): 1})
+    assert row.background_loss == pytest.approx(background)
+    assert row.target_loss == pytest.approx(wanted)
