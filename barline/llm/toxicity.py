@@ -166,40 +166,50 @@ def _restored_keys(texts: list[str]) -> Iterator[np.ndarray]:
             yield np.unique(keys[a:b])
 
 
-def least_share(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """Lower end of the Wilson interval for the share of toxic texts among those with a word."""
-    n, z = np.maximum(toxic + clean, 1e-9), SURENESS**2
-    p = toxic / n
+def least_share(toxic: np.ndarray, clean: np.ndarray, weights: tuple[float, float] = (1.0, 1.0)) -> np.ndarray:
+    """Lower end of the Wilson interval for the share of toxic texts among those with a word.
+
+    ``weights`` says how many texts each clean and each toxic one stands for.
+    The share follows them, but they make no text count as more evidence than one.
+    """
+    toxic, clean, z = toxic * weights[1], clean * weights[0], SURENESS**2
+    p = toxic / np.maximum(toxic + clean, 1e-9)
+    n = np.maximum((toxic + clean) ** 2 / np.maximum(toxic * weights[1] + clean * weights[0], 1e-9), 1e-9)
     return (p + z / (2 * n) - SURENESS * np.sqrt((p * (1 - p) + z / (4 * n)) / n)) / (1 + z / n)
 
 
-def fit_weights(text: np.ndarray, word: np.ndarray, toxic: np.ndarray, words: int) -> tuple[np.ndarray, float]:
+def fit_weights(
+    text: np.ndarray, word: np.ndarray, toxic: np.ndarray, words: int, weights: tuple[float, float] = (1.0, 1.0)
+) -> tuple[np.ndarray, float]:
     """Logistic regression of texts' labels on which telling words they hold.
 
     ``text`` and ``word`` pair texts with their words, ``toxic`` has a label for
-    each text. Steps are bounded by how often words occur together, so the
+    each text, and ``weights`` says how many texts each clean and each toxic one
+    stands for. Steps are bounded by how often words occur together, so the
     accelerated descent always converges.
     """
-    held = np.bincount(text, minlength=len(toxic)) + 1.0
+    counted = np.where(toxic == 1, weights[1], weights[0])
+    held = counted * (np.bincount(text, minlength=len(toxic)) + 1.0)
     step = 1 / (np.bincount(word, held[text], words) / 4 + PENALTY)
     base_step = 4 / max(1.0, held.sum())
-    weights, base = np.zeros(words), 0.0
-    ahead, base_ahead = weights, base
+    fitted, base = np.zeros(words), 0.0
+    ahead, base_ahead = fitted, base
     for i in range(STEPS):
-        error = 1 / (1 + np.exp(-base_ahead - np.bincount(text, ahead[word], len(toxic)))) - toxic
+        error = counted * (1 / (1 + np.exp(-base_ahead - np.bincount(text, ahead[word], len(toxic)))) - toxic)
         new = ahead - step * (np.bincount(word, error[text], words) + PENALTY * ahead)
         new_base = base_ahead - base_step * error.sum()
         pull = i / (i + 3)
-        ahead, base_ahead = new + pull * (new - weights), new_base + pull * (new_base - base)
-        weights, base = new, new_base
-    return weights, base
+        ahead, base_ahead = new + pull * (new - fitted), new_base + pull * (new_base - base)
+        fitted, base = new, new_base
+    return fitted, base
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn characters from all ``docs`` and telling words from those with ``labels`` (doc_id, toxic 0 or 1).
 
-    At most ``SAMPLE`` labels of each class are used; copies of a text count
-    once, and rows without a label or text are skipped.
+    At most ``SAMPLE`` labels of each class are used, weighted so that the classes
+    keep their shares of all labels; copies of a text count once, and rows
+    without a label or text are skipped.
     """
     counts = count_sequences(docs.select("text", F.lit(0).alias("part")), letters(), ORDER).toArrow()
     table = np.zeros(SYMBOLS**ORDER)
@@ -208,6 +218,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
     marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     sample = [marks.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for k in (0, 1)]
+    labelled = dict(marks.groupBy("toxic").count().collect())
+    weights = tuple(max(1.0, labelled.get(k, 0) / SAMPLE) for k in (0, 1))
     # At most 2 * SAMPLE small rows, so the texts need not move to meet them.
     known = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample[0].union(sample[1])), "doc_id")
     known = cut_lineage(known)
@@ -232,12 +244,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     # Words of few toxic texts can't be telling, so texts are asked about the others only.
     per_word = texts(1).mapInArrow(words(), "text long, word long").groupBy("word").count()
     often = per_word.orderBy(F.desc("count"), "word").limit(FEATURES).toArrow()
-    often = often.filter(pa.array(least_share(often["count"].to_numpy(), 0) > 0.5))
+    often = often.filter(pa.array(least_share(often["count"].to_numpy(), 0, weights) > 0.5))
     keys = np.sort(often["word"].to_numpy().view(np.uint64))
     clean = texts(0).mapInArrow(words(keys), "text long, word long").groupBy("word").count().toArrow()
     clean = dict(zip(clean["word"].to_pylist(), clean["count"].to_pylist()))
     clean = np.array([clean.get(word, 0) for word in often["word"].to_pylist()], np.int64)
-    telling = least_share(often["count"].to_numpy(), clean) > 0.5
+    telling = least_share(often["count"].to_numpy(), clean, weights) > 0.5
     keys = np.sort(often["word"].to_numpy()[telling].view(np.uint64))
     found = [texts(k).mapInArrow(words(keys), "text long, word long").toArrow() for k in (0, 1)]
     own, text = np.unique(np.concatenate([f["text"].to_numpy() for f in found]), return_inverse=True)
@@ -247,7 +259,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     without = [texts(k).count() - n for k, n in ((0, (label == 0).sum()), (1, (label == 1).sum()))]
     label = np.concatenate([label, np.zeros(without[0]), np.ones(without[1])])
     word = np.searchsorted(keys, np.concatenate([f["word"].to_numpy() for f in found]).view(np.uint64))
-    return Model(characters, keys, *fit_weights(text, word, label, len(keys)))
+    return Model(characters, keys, *fit_weights(text, word, label, len(keys), weights))
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

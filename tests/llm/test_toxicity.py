@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from barline.llm import toxicity
 from barline.llm.toxicity import fit, score
 
 PLAIN = "the river runs past quiet meadows where children play and old stones rest under green trees in summer".split()
@@ -55,3 +56,14 @@ def test_clean_odd_and_empty_texts(documents, model):
 def test_empty_tables(spark, documents):
     nothing = documents([]).withColumn("toxic", F.lit(1))
     assert [r.score for r in score(documents(["a"]), fit(nothing, nothing)).collect()] == [pytest.approx(0.5, abs=0.5)]
+
+
+def test_sampled_classes_keep_their_shares(spark, documents, monkeypatch):
+    # "fool" stands in a fifth of the clean texts and in every toxic one, so most texts with it are clean.
+    # Half the toxic texts hold a telling word besides.
+    texts = [f"{'fool' if i % 10 in (0, 5) else 'stone'} number {i}" for i in range(900)]
+    texts += [f"fool {'idiot' if i % 2 else 'stone'} number {i}" for i in range(900, 1000)]
+    labels = spark.createDataFrame([(i, int(i >= 900)) for i in range(1000)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "SAMPLE", 100)
+    fool, idiot = scores(documents, fit(documents(texts), labels), ["fool", "idiot"])
+    assert fool < 0.5 < idiot
