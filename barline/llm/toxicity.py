@@ -1,8 +1,9 @@
 """Toxicity of texts, with disguised words restored before they are scored.
 
 Writers hide words by digits and signs for letters (1d10t), by separators
-(i.d.i.o.t, i d i o t) and by repeated letters (idiooot). Each such word opens
-a lattice of characters that it may stand for. A character language model,
+(i.d.i.o.t, i d i o t) and by repeated letters (idiooot). Every word with a
+letter and a sign, three equal letters in a row, or three single characters
+opens a lattice of characters that it may stand for. A character language model,
 counted over all documents, and the cost of each disguise choose the best path
 (Viterbi). Words without any sign of disguise have one path only and stay.
 
@@ -34,14 +35,17 @@ DISGUISES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
-#: Log-costs of the channel: a sign for a letter, letters repeated, a digit or sign meant as such, a word's end among spaced letters.
-SIGN_COST, REPEAT_COST, LITERAL_COST, BREAK_COST = -1.0, -1.0, -4.0, -1.0
+#: Signs that are mostly punctuation where a word begins or ends.
+MARKS = "!|+("
+#: Log-costs of the channel: a sign for a letter, letters repeated, a digit or sign meant as such, a mark around a word, a word's end among spaced letters.
+SIGN_COST, REPEAT_COST, LITERAL_COST, MARK_COST, BREAK_COST = -1.0, -1.0, -4.0, -1.0, -1.0
 
 _SIGNS = re.escape("".join(DISGUISES))
-#: A letter beside a sign inside one word.
-_MIXED = re.compile(rf"[^\W\d_][{_SIGNS}]+[^\W\d_]|(?<!\S)[{_SIGNS}]+[^\W\d_]{{2}}")
+_LETTER = re.compile(r"[^\W\d_]")
+#: A word with a sign; the part before the first sign is never tried twice.
+_SIGNED = re.compile(rf"(?<![\w{_SIGNS}])(?:(?![{_SIGNS}])\w)*+[{_SIGNS}][\w{_SIGNS}]*+")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
-_SPACED = re.compile(rf"(?<![^\s])(?:[\w{_SIGNS}][ .*_-]){{3,}}[\w{_SIGNS}](?![^\s.,;:?])")
+_SPACED = re.compile(rf"(?<!\w)(?:[\w{_SIGNS}][ .*_-]){{2,}}[\w{_SIGNS}](?!\w)")
 _WORD = re.compile(rf"[\w{_SIGNS}]+")
 
 _OTHER = 27
@@ -89,11 +93,11 @@ class Restorer:
             state = at % SYMBOLS ** (ORDER - 1)
         return state, cost
 
-    def _options(self, c: str, count: int) -> list[tuple[str, float]]:
-        """What a run of one character may stand for, and the channel's cost."""
+    def _options(self, c: str, count: int, outer: bool) -> list[tuple[str, float]]:
+        """What a run of one character, the first or last of a word if ``outer``, may stand for, and the channel's cost."""
         if c in DISGUISES:
             meant = [(letter * n, SIGN_COST) for letter in DISGUISES[c] for n in {1, min(count, 2)}]
-            return [*meant, (c * count, LITERAL_COST)]
+            return [*meant, (c * count, MARK_COST if outer and c in MARKS else LITERAL_COST)]
         if count < 3:
             return [(c * count, 0.0)]
         return [(c, REPEAT_COST), (c * 2, REPEAT_COST), (c * count, LITERAL_COST)]
@@ -106,7 +110,7 @@ class Restorer:
         paths = {0: (0.0, "")}
         for run in re.finditer(r"(.)\1*", word.lower(), re.S):
             reached: dict[int, tuple[float, str]] = {}
-            options = self._options(run[1], len(run[0]))
+            options = self._options(run[1], len(run[0]), run.start() == 0 or run.end() == len(word))
             if apart:
                 options += [(f" {meant}", channel + BREAK_COST) for meant, channel in options]
             for meant, channel in options:
@@ -120,7 +124,8 @@ class Restorer:
         return text, cost
 
     def _word(self, word: str) -> str:
-        return self.best(word)[0] if _MIXED.search(word) or _REPEATED.search(word) else word
+        disguised = _SIGNED.search(word) and _LETTER.search(word) or _REPEATED.search(word)
+        return self.best(word)[0] if disguised else word
 
     def _joined(self, found: re.Match) -> str:
         """Spaced letters as one word, if that is likelier than single letters."""
@@ -132,9 +137,7 @@ class Restorer:
     def text(self, text: str) -> str:
         """The text with disguised words restored."""
         text = _SPACED.sub(self._joined, text)
-        if _MIXED.search(text) or _REPEATED.search(text):
-            text = _WORD.sub(lambda m: self.word(m[0]), text)
-        return text
+        return (_WORD if _REPEATED.search(text) else _SIGNED).sub(lambda m: self.word(m[0]), text)
 
 
 class Model(NamedTuple):

@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from barline.llm import toxicity
+from barline.llm.characters import probabilities, sequences
 from barline.llm.toxicity import fit, score
 
 PLAIN = "the river runs past quiet meadows where children play and old stones rest under green trees in summer".split()
@@ -67,3 +69,24 @@ def test_sampled_classes_keep_their_shares(spark, documents, monkeypatch):
     monkeypatch.setattr(toxicity, "SAMPLE", 100)
     fool, idiot = scores(documents, fit(documents(texts), labels), ["fool", "idiot"])
     assert fool < 0.5 < idiot
+
+
+@pytest.fixture(scope="module")
+def restorer():
+    text = np.frombuffer(b"that twit is an ass! stop (or go) and sit, he said " * 200, np.uint8)
+    found, _, _ = sequences(text, np.array([0, len(text)]), toxicity.letters(), toxicity.ORDER)
+    table = np.bincount(found, minlength=toxicity.SYMBOLS**toxicity.ORDER)
+    return toxicity.Restorer(probabilities(table, toxicity.SYMBOLS, toxicity.ORDER))
+
+
+@pytest.mark.parametrize(
+    ("hidden", "plain"),
+    [("t w i t!", "twit!"), ('"t w i t"', '"twit"'), ("(t.w.i.t)", "(twit)"), ("a s s", "ass"), ("an a$$", "an ass"), ("twi7", "twit")],
+)
+def test_disguises_anywhere_in_a_word(restorer, hidden, plain):
+    assert restorer.text(hidden) == plain
+
+
+@pytest.mark.parametrize("plain", ["stop!", "(or go)", "sit, he said!", "at 10:30", "2027"])
+def test_plain_text_stays(restorer, plain):
+    assert restorer.text(plain) == plain
