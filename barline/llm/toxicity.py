@@ -54,8 +54,6 @@ ORDER = 3
 
 #: Labelled documents of each class that a classifier is fitted on, those with the smallest hashes of their ids.
 SAMPLE = 10_000
-#: Telling words a model may hold, the strongest first.
-FEATURES = 20_000
 #: Bytes of word beginnings that count beside whole words.
 BEGINNINGS = (4, 5, 6)
 #: Strength of the penalty on squared weights, and steps of the fit.
@@ -169,16 +167,16 @@ def _restored_keys(texts: list[str]) -> Iterator[np.ndarray]:
             yield np.unique(keys[a:b])
 
 
-def least_share(toxic: np.ndarray, clean: np.ndarray, weights: tuple[float, float] = (1.0, 1.0)) -> np.ndarray:
+def least_share(toxic: Column, clean: Column, weights: tuple[float, float] = (1.0, 1.0)) -> Column:
     """Lower end of the Wilson interval for the share of toxic texts among those with a word.
 
     ``weights`` says how many texts each clean and each toxic one stands for.
     The share follows them, but they make no text count as more evidence than one.
     """
     toxic, clean, z = toxic * weights[1], clean * weights[0], SURENESS**2
-    p = toxic / np.maximum(toxic + clean, 1e-9)
-    n = np.maximum((toxic + clean) ** 2 / np.maximum(toxic * weights[1] + clean * weights[0], 1e-9), 1e-9)
-    return (p + z / (2 * n) - SURENESS * np.sqrt((p * (1 - p) + z / (4 * n)) / n)) / (1 + z / n)
+    p = toxic / (toxic + clean)
+    n = (toxic + clean) ** 2 / (toxic * weights[1] + clean * weights[0])
+    return (p + z / (2 * n) - SURENESS * F.sqrt((p * (1 - p) + z / (4 * n)) / n)) / (1 + z / n)
 
 
 def fit_weights(
@@ -244,16 +242,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
         return run
 
-    # Words of few toxic texts can't be telling, so texts are asked about the others only.
-    per_word = texts(1).mapInArrow(words(), "text long, word long").groupBy("word").count()
-    often = per_word.orderBy(F.desc("count"), "word").limit(FEATURES).toArrow()
-    often = often.filter(pa.array(least_share(often["count"].to_numpy(), 0, weights) > 0.5))
-    keys = np.sort(often["word"].to_numpy().view(np.uint64))
-    clean = texts(0).mapInArrow(words(keys), "text long, word long").groupBy("word").count().toArrow()
-    clean = dict(zip(clean["word"].to_pylist(), clean["count"].to_pylist()))
-    clean = np.array([clean.get(word, 0) for word in often["word"].to_pylist()], np.int64)
-    telling = least_share(often["count"].to_numpy(), clean, weights) > 0.5
-    keys = np.sort(often["word"].to_numpy()[telling].view(np.uint64))
+    held = [texts(k).mapInArrow(words(), "text long, word long").select("word", F.lit(k).alias("toxic")) for k in (0, 1)]
+    per_word = held[0].union(held[1]).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    telling = per_word.where(least_share(F.col("toxic"), F.col("clean"), weights) > 0.5).select("word").toArrow()
+    keys = np.sort(telling["word"].to_numpy().view(np.uint64))
     found = [texts(k).mapInArrow(words(keys), "text long, word long").toArrow() for k in (0, 1)]
     own, text = np.unique(np.concatenate([f["text"].to_numpy() for f in found]), return_inverse=True)
     label = np.zeros(len(own))

@@ -90,3 +90,13 @@ def test_disguises_anywhere_in_a_word(restorer, hidden, plain):
 @pytest.mark.parametrize("plain", ["stop!", "(or go)", "sit, he said!", "at 10:30", "2027"])
 def test_plain_text_stays(restorer, plain):
     assert restorer.text(plain) == plain
+
+
+def test_rare_telling_words_stay_beside_many_common_ones(spark, documents):
+    # 21,000 ordinary words stand in six texts of each class, a made-up insult in five toxic ones only.
+    common = " ".join(f"w{i}" for i in range(21_000))
+    texts = [f"{common} {i}" for i in range(12)] + [f"{i} zounderkite" for i in range(5)] + [f"{i} stone" for i in range(5)]
+    toxic = [i % 2 for i in range(12)] + [1] * 5 + [0] * 5
+    model = fit(documents(texts), spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int"))
+    insult, stone = scores(documents, model, ["zounderkite", "stone"])
+    assert stone < 0.6 < insult
