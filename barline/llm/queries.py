@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barline.llm import (
     byte_bpe,
+    cap_filters,
     decontamination,
     lm_scoring,
     near_dedup,
@@ -19,6 +20,7 @@ from barline.llm import (
     token_files,
     toxicity,
     vector_search,
+    whitening,
 )
 
 
@@ -76,3 +78,13 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, by pairs of words."""
     return near_dedup.near_duplicates(table(spark, source_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near duplicates that each embedding belongs to, by cosine."""
+    return cap_filters.near_duplicate_vectors(table(spark, source_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the first eight principal components, each scaled to variance one."""
+    return whitening.whiten(table(spark, source_dir, "embeddings"))
