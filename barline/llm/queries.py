@@ -15,6 +15,7 @@ from barline.llm import (
     lm_scoring,
     near_dedup,
     personal_data,
+    phrases,
     ring_sharding,
     substring_dedup,
     token_files,
@@ -88,3 +89,8 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every embedding on the first eight principal components, each scaled to variance one."""
     return whitening.whiten(table(spark, source_dir, "embeddings"))
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words that belong together most, for each language."""
+    return phrases.collocations(table(spark, source_dir, "documents"))
