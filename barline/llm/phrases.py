@@ -33,8 +33,8 @@ from barline.session import cut_lineage, work_dir
 BREAKS = b".,;:!?\n\v\f\r"
 #: Shards of the corpus. More of them activate long phrases sooner, but unfinished counts travel more often.
 SHARDS = 2
-#: Bytes of text that one task counts, and phrases that it holds before it adds up equal ones.
-TASK_BYTES, HELD = 64 << 20, 4_000_000
+#: Bytes of text that one task counts, and phrases that it gathers before it adds up equal ones.
+TASK_BYTES, HELD = 32 << 20, 1_000_000
 #: Bytes of text for one cell of the table of reached counts, and its greatest size as a power of two.
 CELL_BYTES, MOST_CELLS = 32, 26
 NEVER = 255
@@ -48,14 +48,14 @@ class Tally:
 
     def __init__(self) -> None:
         self.parts: list[tuple] = []
-        self.held = 0
+        self.fresh, self.summed = 0, 0
 
     def add(self, left: np.ndarray, right: np.ndarray, n: np.ndarray | None = None, text: pa.Array | None = None) -> None:
         self.parts.append((left, right, np.ones(len(left), np.int64) if n is None else n, text))
-        self.held += len(left)
-        if self.held > HELD:
+        self.fresh += len(left)
+        if self.fresh > max(HELD, self.summed):
             self.parts = [self.total()[1:]]
-            self.held = len(self.parts[0][0]) // 2
+            self.fresh, self.summed = 0, len(self.parts[0][0])
 
     def total(self) -> tuple:
         """Sorted keys of the phrases, their two parts, counts and texts."""
