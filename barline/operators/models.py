@@ -13,12 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressor,
-    LinearRegression,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,42 +28,11 @@ def assemble(df: DataFrame, cols: list[str], out: str = FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
 
 
-def decision_tree(label: str = "label"):
-    """Variance-reduction tree grown to MLlib's greatest depth, 30."""
-    return DecisionTreeRegressor(featuresCol=FEATURES, labelCol=label, maxDepth=30, maxBins=64, seed=42)
-
-
-def random_forest(label: str = "label", trees: int = 100, depth: int = 30, min_leaf: int = 1):
-    """Bootstrap trees considering every feature at each split."""
-    return RandomForestRegressor(
-        featuresCol=FEATURES,
-        labelCol=label,
-        numTrees=trees,
-        maxDepth=depth,
-        minInstancesPerNode=min_leaf,
-        featureSubsetStrategy="all",
-        bootstrap=True,
-        maxBins=64,
-        seed=42,
-    )
-
-
 def gradient_boosting(label: str = "label"):
     """100 rounds of depth-3 trees at learning rate 0.1 on squared loss."""
     return GBTRegressor(featuresCol=FEATURES, labelCol=label, maxIter=100, maxDepth=3, stepSize=0.1, seed=42)
 
 
-def huber(rows: int, label: str = "label"):
-    """Huber loss with epsilon 1.35 and a jointly estimated scale, and an L2 penalty of 1e-4 on its sum.
-
-    MLlib averages the loss, so the penalty is divided by the training rows.
-    """
-    return LinearRegression(
-        featuresCol=FEATURES, labelCol=label, loss="huber", epsilon=1.35, regParam=1e-4 / max(1, rows),
-        elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-9,
-    )
-
-
 def direction_classifier(label: str = "label", **params):
     """Boosted up/down classifier; defaults follow a 100-tree learner at rate 0.1."""
     settings = dict(maxIter=100, stepSize=0.1, maxDepth=5, seed=42)

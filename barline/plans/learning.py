@@ -32,29 +32,6 @@ def sentiment_holdout_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return ML.assemble(SP.with_position(z), features)
 
 
-def holdout_regression(spark: SparkSession, source_dir: str, make) -> DataFrame:
-    rows = sentiment_holdout_rows(spark, source_dir)
-    is_train = F.col("pos") < SP.train_size(F.col("n"))
-    scored = ML.fit_and_score(rows, ["feed_id"], is_train, make, ["feed_id", "ts", "label"])
-    return scored.select("feed_id", "ts", F.col("label").alias("actual"), "prediction")
-
-
-def decision_tree_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    return holdout_regression(spark, source_dir, lambda train: ML.decision_tree())
-
-
-def random_forest_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    return holdout_regression(spark, source_dir, lambda train: ML.random_forest())
-
-
-def gradient_boosting_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    return holdout_regression(spark, source_dir, lambda train: ML.gradient_boosting())
-
-
-def huber_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    return holdout_regression(spark, source_dir, lambda train: ML.huber(train.count()))
-
-
 def knn_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """The index of holdout hours as the mean of the five training hours most like them."""
     features = RD.sentiment_features()
