@@ -34,9 +34,9 @@ BREAKS = b".,;:!?\n\v\f\r"
 #: Shards of the corpus. More of them activate long phrases sooner, but unfinished counts travel more often.
 SHARDS = 2
 #: Bytes of text that one task counts, and phrases that it gathers before it adds up equal ones.
-TASK_BYTES, HELD = 32 << 20, 1_000_000
+TASK_BYTES, HELD = 32 << 20, 500_000
 #: Bytes of text for one cell of the table of reached counts, and its greatest size as a power of two.
-CELL_BYTES, MOST_CELLS = 32, 26
+CELL_BYTES, MOST_CELLS = 64, 26
 NEVER = 255
 
 PACKED = "part long, length long, start long, left binary, right binary, n binary, text array<string>"
