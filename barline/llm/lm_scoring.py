@@ -1,14 +1,17 @@
 """Documents scored by how much better a target language model predicts them than a background one.
 
-Two models of words and pairs of words, with the same smoothing and vocabulary,
-are counted in one pass: the target model over chosen documents, the background
-model over all. Their difference in loss, averaged over a document's tokens, is
-low for documents like the target ones and high for others.
-
-Both models are one distributed table, which grows with the corpus and is never
-gathered in one place. Documents are dealt into blocks of similar size. Each
-block asks for the counts of its distinct words and pairs, so even the
-commonest word is asked for once a block and no key outgrows the others.
+Two models of words and pairs of words are matched: the target model counts the
+chosen documents, the background model all others, and both fall back in the same
+way on one shared model of the whole corpus. Their difference in loss, averaged
+over a document's tokens, is low for documents like the target ones and high for
+others; what neither side shows more of counts for neither. A document's own
+words are taken out of all models before it is scored, so having been counted is
+no advantage.
+
+Both models grow with the corpus and are never gathered in one place. Documents
+are dealt into blocks of similar size. A block sends its distinct words and pairs
+with its own counts, packed by range of keys; the task of a range adds up all
+blocks and answers each with totals in the order it asked, without keys.
 """
 
 from __future__ import annotations
@@ -17,20 +20,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barline.llm.words import ALL_BYTES, chunks, pair_keys, span_keys, text_bytes
 
-#: Bytes of text whose words are counted together, and that a block of scored documents has about.
-COUNT_BYTES, BLOCK_BYTES = 1 << 24, 1 << 24
+#: Bytes of text that a block has about.
+BLOCK_BYTES = 1 << 24
 #: Draws that each context adds from the distribution behind it.
 STRENGTH = 5.0
+#: Share of either model's pairs and words in its mixture with the shared one, which bounds what a single token can add.
+SHARE = 0.5
 #: The token before and after each text. Keys of words are even, those of pairs odd.
 EDGE = np.uint64(2)
-#: Keys of rows that hold the number of tokens and the size of the vocabulary.
-TOKENS, VOCABULARY = 0, 4
+PACKED = "part long, block long, ngram binary, target binary, background binary"
 
 _SPACE, _WORD, _ALONE = 0, 1, 2
 
@@ -87,93 +90,112 @@ def _pairs(key: np.ndarray) -> np.ndarray:
     return pair_keys(key[:-1], key[1:]) | np.uint64(1)
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order, each once, and how often they occur."""
-    keys = np.sort(keys)
-    at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys[at], np.diff(np.append(at, len(keys)))
+class Block:
+    """Tokens of the documents of one block, and the distinct words and pairs among them."""
 
+    def __init__(self, group: pa.Table):
+        texts = pa.concat_arrays([*group["text"].chunks, pa.array([], group["text"].type)])
+        key, self.edges = column_tokens(texts)
+        self.size = np.diff(self.edges)
+        # Every document ends with an edge of its own; the one before its first word belongs to it too.
+        self.document = np.repeat(np.arange(len(self.size)), self.size)
+        self.ngram, place = np.unique(np.concatenate([key[:-1], _pairs(key)]), return_inverse=True)
+        self.first, self.pair = place[: len(key) - 1], place[len(key) - 1 :]
+        self.last = np.append(self.first[1:], np.searchsorted(self.ngram, EDGE)) if len(self.first) else self.first
 
-def fit_models(docs: DataFrame, target: str = "target", text_col: str = "text") -> DataFrame:
-    """How often each word and pair of words occurs in the target documents and in all.
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each word and pair occurs in the chosen documents."""
+        used = chosen[self.document]
+        return sum(np.bincount(p[used], minlength=len(self.ngram)) for p in (self.first, self.pair))
 
-    ``target`` names a boolean column; null counts as false. Returns ``ngram``,
-    ``target`` and ``background``.
-    """
+    def own(self, place: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """For each token, how often its document holds what ``asked`` names, counted over ``place``."""
+        width = len(self.ngram)
+        held, n = np.unique(self.document * width + place, return_counts=True)
+        wanted = self.document * width + asked
+        at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
+        return np.where(held[at] == wanted, n[at], 0) if len(held) else wanted
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            wanted = batch.column("wanted")
-            for part in (True, False):
-                own = batch.filter(wanted if part else pc.invert(wanted))
-                for lo, hi in chunks(text_bytes(own.column("text"))[1], COUNT_BYTES):
-                    # The last edge only ends the last text, so it counts in a pair but not as a word.
-                    key, _ = column_tokens(own.column("text").slice(lo, hi - lo))
-                    found, n = _distinct(np.concatenate([key[:-1], _pairs(key)]))
-                    columns = [pa.array(found.view(np.int64)), pa.array(n * part), pa.array(n)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["ngram", "target", "background"])
-
-    rows = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("wanted"))
-    # Joins drop null keys, of which there are none. Dropped here, all uses of the models have the same plan and share one count.
-    counts = rows.mapInArrow(count, "ngram long, target long, background long").where("ngram is not null")
-    return counts.groupBy("ngram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def _block_totals(models: DataFrame, blocks: int) -> DataFrame:
-    """For each block, the numbers of tokens and the size of the shared vocabulary, as rows of the models."""
-    word = F.col("ngram") % 2 == 0
-    total = lambda c: F.coalesce(F.sum(F.when(word, F.col(c))), F.lit(0))
-    sums = models.agg(total("target").alias("t"), total("background").alias("b"), F.count(F.when(word, 1)).alias("v"))
-    row = lambda key, t, b: F.struct(F.lit(key).cast("long").alias("ngram"), F.col(t).alias("target"), F.col(b).alias("background"))
-    rows = sums.select(F.inline(F.array(row(TOKENS, "t", "b"), row(VOCABULARY, "v", "v"))))
-    return models.sparkSession.range(blocks).select(F.col("id").alias("block")).crossJoin(F.broadcast(rows))
-
-
-def score_documents(docs: DataFrame, models: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def _small(n: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the greatest needs."""
+    return n.astype(np.min_scalar_type(int(n.max(initial=0)))).tobytes()
+
+
+def _counts(data: bytes, length: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // max(length, 1) or 1}").astype(np.int64)
+
+
+def score_documents(docs: DataFrame, target: str = "target", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Losses per token under both models, in nats, and their difference.
 
-    Returns the id column, ``n_tokens`` (words, signs and the end), ``target_loss``,
-    ``background_loss`` and ``loss_difference``. A null text is empty: its only
-    token is the end.
+    ``target`` names a boolean column that marks the target documents; null counts
+    as false. Returns the id column, ``n_tokens`` (words, signs and the end),
+    ``target_loss``, ``background_loss`` and ``loss_difference``. A null text is
+    empty: its only token is the end. Repeated rows are documents of their own.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    bits = int(blocks).bit_length()
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("wanted"))
     placed = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition(blocks, "block")
 
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = np.diff(column_tokens(batch.column("text"))[1]) if len(batch) else np.zeros(0, np.int64)
+            wanted = batch.column("wanted").to_numpy(zero_copy_only=False).astype(bool)
+            yield pa.RecordBatch.from_arrays([pa.array([int(n[wanted].sum())]), pa.array([int(n.sum())])], names=["target", "background"])
+
+    totals = rows.mapInArrow(sizes, "target long, background long").agg(F.sum("target"), F.sum("background")).first()
+    totals = [t or 0 for t in totals]
+
     def ask(group: pa.Table) -> pa.Table:
-        key, _ = column_tokens(pa.concat_arrays(group["text"].chunks))
-        found, _ = _distinct(np.concatenate([key, _pairs(key)]))
-        return pa.table({"block": pa.repeat(group["block"][0], len(found)), "ngram": found.view(np.int64)})
+        block, number = Block(group), group["block"][0].as_py()
+        wanted = group["wanted"].to_numpy().astype(bool)
+        counts = [block.counts(w) for w in (wanted, np.ones(len(wanted), bool))]
+        edges = np.searchsorted(block.ngram >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
+        parts = [(p, number, block.ngram[a:b].tobytes(), *(_small(c[a:b]) for c in counts)) for p, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+        return pa.table([pa.array(c) for c in zip(*parts)], names=[c.split()[0] for c in PACKED.split(", ")])
+
+    def answer(group: pa.Table) -> pa.Table:
+        ngrams = [np.frombuffer(v, np.uint64) for v in group["ngram"].to_pylist()]
+        _, place = np.unique(np.concatenate(ngrams), return_inverse=True)
+        ends = np.cumsum([len(n) for n in ngrams])[:-1]
+        columns = []
+        for name in ("target", "background"):
+            own = np.concatenate([_counts(v, len(n)) for v, n in zip(group[name].to_pylist(), ngrams)])
+            total = np.bincount(place, own).astype(np.int64)
+            columns.append(pa.array([_small(total[p]) for p in np.split(place, ends)]))
+        lengths = pa.array([len(n) for n in ngrams])
+        return pa.table([group["part"], group["block"], lengths, *columns], names=["part", "block", "length", "target", "background"])
 
     def score(group: pa.Table, known: pa.Table) -> pa.Table:
-        # A block that no document fell into has totals only.
-        key, edges = column_tokens(pa.concat_arrays([*group["text"].chunks, pa.array([], group["text"].type)]))
-        ngram = known["ngram"].to_numpy()
-        order = np.argsort(ngram)
-        ngram = ngram[order]
-
-        def places(keys: np.ndarray) -> np.ndarray:
-            """Rows of the keys in the models; those that no document taught get the row after the last."""
-            at = np.searchsorted(ngram, keys.view(np.int64))
-            return np.where(np.append(ngram, 0)[at] == keys.view(np.int64), at, len(ngram)) if len(ngram) else at
-
-        word, pair = places(key), places(_pairs(key))
-        total, vocabulary = np.searchsorted(ngram, [TOKENS, VOCABULARY])
+        block, known = Block(group), known.sort_by("part")
+        wanted = group["wanted"].to_numpy(zero_copy_only=False).astype(bool)[block.document]
+        lengths = known["length"].to_pylist()
+        asked = ((block.first, block.last), (block.first, block.first), (block.pair, block.pair))
+
+        def others(name: str, counted: np.ndarray) -> list[np.ndarray]:
+            """Counts of each token's word, context and pair in all documents but its own."""
+            n = np.concatenate([np.zeros(0, np.int64), *(_counts(v, k) for v, k in zip(known[name].to_pylist(), lengths))])
+            return [n[place] - counted * block.own(counts, place) for counts, place in asked]
+
+        (word, context, pair), (found, near, both) = others("background", np.ones(len(wanted), bool)), others("target", wanted)
+        total = totals[1] - block.size[block.document]
+        chosen = totals[0] - wanted * block.size[block.document]
+        single = (word + STRENGTH / (totals[1] + 1)) / (total + STRENGTH)
+        behind = (pair + STRENGTH * single) / (context + STRENGTH)
         losses = []
-        for name in ("target", "background"):
-            n = np.append(known[name].to_numpy()[order], 0)
-            single = (n[word] + STRENGTH / (n[vocabulary] + 1)) / (n[total] + STRENGTH)
-            chance = (n[pair] + STRENGTH * single[1:]) / (n[word[:-1]] + STRENGTH)
+        for n, of, words, size in ((both, near, found, chosen), (pair - both, context - near, word - found, total - chosen)):
+            pairs, words = (n + STRENGTH * behind) / (of + STRENGTH), (words + STRENGTH * single) / (size + STRENGTH)
+            chance = SHARE * (pairs + words) / 2 + (1 - SHARE) * behind
             sums = np.append(0.0, np.cumsum(-np.log(chance)))
-            losses.append(np.diff(sums[edges]) / np.diff(edges))
-        return pa.table([group["id"], np.diff(edges), *losses, losses[0] - losses[1]], names=names)
+            losses.append(np.diff(sums[block.edges]) / block.size)
+        return pa.table([group["id"], block.size, *losses, losses[0] - losses[1]], names=names)
 
     names = [id_col, "n_tokens", "target_loss", "background_loss", "loss_difference"]
-    asked = placed.groupBy("block").applyInArrow(ask, "block long, ngram long")
-    # Both sides grow with the corpus, so they are merged at every size.
-    known = asked.join(models.hint("merge"), "ngram").select("block", "ngram", "target", "background")
-    known = known.unionByName(_block_totals(models, blocks))
+    asked = placed.groupBy("block").applyInArrow(ask, PACKED)
+    known = asked.groupBy("part").applyInArrow(answer, "part long, block long, length long, target binary, background binary")
     kind = rows.schema["id"].dataType.simpleString()
     return placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, f"`{id_col}` {kind}, n_tokens long, target_loss double, background_loss double, loss_difference double"
@@ -185,5 +207,4 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good = labels.where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
     # Labels grow with the corpus, so they are merged with it at every size rather than sent to all tasks.
     marked = docs.select("doc_id", "text").join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left")
-    models = fit_models(marked.withColumn("target", F.col("good_id").isNotNull()))
-    return score_documents(docs, models)
+    return score_documents(marked.withColumn("target", F.col("good_id").isNotNull()))

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from barline.llm.characters import probabilities, sequences
-from barline.llm.lm_scoring import fit_models, score_documents, tokens
+from barline.llm import lm_scoring
+from barline.llm.lm_scoring import score_documents, tokens
 from pyspark.sql import functions as F
 
 
@@ -32,7 +33,7 @@ def test_held_out_documents_are_told_apart(documents):
     bad = lambda: " ".join(rng.choice(["xq7", "zzk", "!!qj", "vvx"], 30))
     texts = [good() for _ in range(60)] + [bad() for _ in range(60)] + [None, "", "r" * 100_000]
     docs = documents(texts).withColumn("target", F.col("doc_id") < 40)
-    rows = {r.doc_id: r for r in score_documents(docs, fit_models(docs)).collect()}
+    rows = {r.doc_id: r for r in score_documents(docs).collect()}
     assert len(rows) == len(texts)
     held_out = [rows[i].loss_difference for i in range(40, 60)]
     assert max(held_out) < min(rows[i].loss_difference for i in range(60, 120))
@@ -42,7 +43,7 @@ def test_held_out_documents_are_told_apart(documents):
 
 def test_empty_table(documents):
     docs = documents([]).withColumn("target", F.lit(True))
-    assert score_documents(docs, fit_models(docs)).count() == 0
+    assert score_documents(docs).count() == 0
 
 
 def test_tokens_are_words_signs_and_characters_without_spaces():
@@ -53,31 +54,54 @@ def test_tokens_are_words_signs_and_characters_without_spaces():
     assert len({*key.tolist()}) == 9
 
 
-def test_models_grow_with_the_words_of_the_corpus(documents):
-    counted = [
-        fit_models(documents([f"word{i} word{i + 1}" for i in range(n)]).withColumn("target", F.lit(False))).count()
-        for n in (1_000, 10_000)
-    ]
-    # Each text brings a word and three pairs: with its start, within, and with its end.
-    assert counted == [4 * 1_000 + 2, 4 * 10_000 + 2]
-
-
 def test_different_letters_are_told_apart(documents):
     docs = documents(["жар пар"] * 20 + ["вор бор"] * 20 + ["жар", "вор"]).withColumn("target", F.col("doc_id") < 20)
-    rows = {r.doc_id: r.loss_difference for r in score_documents(docs, fit_models(docs)).collect()}
+    rows = {r.doc_id: r.loss_difference for r in score_documents(docs).collect()}
     assert rows[40] < 0 < rows[41]
 
 
-def test_losses_follow_the_counts(documents):
-    docs = documents(["a b", "a c", "a"]).withColumn("target", F.col("doc_id") == 0)
-    row = next(r for r in score_documents(docs, fit_models(docs)).collect() if r.doc_id == 0)
-
-    def loss(words, total, pairs):
-        single = lambda w: (words.get(w, 0) + 5 / 5) / (total + 5)
-        steps = [("", "a"), ("a", "b"), ("b", "")]
-        return -sum(np.log((pairs.get(s, 0) + 5 * single(s[1])) / (words.get(s[0], 0) + 5)) for s in steps) / 3
-
-    background = loss({"": 3, "a": 3, "b": 1, "c": 1}, 8, {("", "a"): 3, ("a", "b"): 1, ("b", ""): 1})
-    wanted = loss({"": 1, "a": 1, "b": 1}, 3, {("", "a"): 1, ("a", "b"): 1, ("b", ""): 1})
-    assert row.background_loss == pytest.approx(background)
-    assert row.target_loss == pytest.approx(wanted)
+def direct(texts, wanted):
+    """Losses from plain counts of all other documents: for each text (target, background)."""
+    def pairs(text):
+        words = ["", *(text or "").split(), ""]
+        return list(zip(words, words[1:]))
+
+    total, out = sum(len(pairs(t)) for t in texts), []
+    for i, text in enumerate(texts):
+        rest = {side: [p for j, t in enumerate(texts) if j != i and side in (None, bool(wanted[j])) for p in pairs(t)] for side in (None, True, False)}
+
+        def chances(side, first, last, single, pair):
+            seen = rest[side]
+            words = (sum(p[1] == last for p in seen) + 5 * single) / (len(seen) + 5)
+            of = sum(p[0] == first for p in seen)
+            return words, (seen.count((first, last)) + 5 * (words if pair is None else pair)) / (of + 5)
+
+        losses = []
+        for side in (True, False):
+            loss = 0.0
+            for p in pairs(text):
+                single, behind = chances(None, *p, 1 / (total + 1), None)
+                loss -= np.log(sum(chances(side, *p, single, behind)) / 4 + behind / 2)
+            losses.append(loss / len(pairs(text)))
+        out.append(tuple(losses))
+    return out
+
+
+@pytest.mark.parametrize("size", [1 << 24, 60])
+def test_losses_follow_the_counts_of_all_other_documents(documents, monkeypatch, size):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", size)
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.choice(list("abcdefgh"), rng.integers(0, 12))) for _ in range(40)] + ["a b", "a b", None, "zz zz zz"]
+    wanted = [i % 3 == 0 for i in range(len(texts))]
+    docs = documents(texts).withColumn("target", F.when(F.col("doc_id") % 3 == 0, True))
+    rows = {r.doc_id: (r.target_loss, r.background_loss) for r in score_documents(docs).collect()}
+    assert np.allclose([rows[i] for i in range(len(texts))], direct(texts, wanted))
+
+
+def test_counted_documents_have_no_advantage(documents):
+    rng = np.random.default_rng(8)
+    words = [f"w{i}" for i in range(2000)]
+    texts = [" ".join(rng.choice(words, 40)) for _ in range(300)]
+    docs = documents(texts).withColumn("target", F.col("doc_id") < 150)
+    scores = score_documents(docs).toPandas().set_index("doc_id")["loss_difference"]
+    assert abs(scores[:150].mean() - scores[150:].mean()) < 0.05
