@@ -175,7 +175,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     """The ``k`` nearest rows of ``vectors`` for each row of ``queries``, the query's own id left out.
 
     Returns ``query_id``, ``rank`` from 1, the id column and ``score``, the
-    Euclidean distance. Ties go to the smaller id. A query whose buckets hold
+    Euclidean distance. Ties go to the smaller id, and repeated rows count once. A query whose buckets hold
     too few vectors is compared with all of them, in blocks.
     """
     spark = vectors.sparkSession
@@ -195,6 +195,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     rows, asked = rows.where(F.size("vector") == width), asked.where(F.size("vector") == width)
 
     # Of equal vectors only the smallest ids can be among the k nearest, one more as a query skips itself.
+    rows, asked = rows.distinct(), asked.distinct()
     copies = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     rows = rows.withColumn("copy", copies).where(F.col("copy") <= k + 1).select("id", "vector")
     asked = asked.withColumn("asked", F.xxhash64("vector"))

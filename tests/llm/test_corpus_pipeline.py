@@ -36,6 +36,24 @@ def test_each_stage_acts_and_keeps_the_rest(spark, corpus):
     assert (masked.text, masked.n_chars) == ("card <card> ok", 14)
 
 
+def test_rows_that_share_an_id_or_have_none(spark, corpus):
+    random.seed(9)
+    texts = [" ".join(f"v{random.randrange(10**6)}" for _ in range(30)) for _ in range(3)]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[2]), (3, None), (3, None)]
+    docs = spark.createDataFrame([(i, t, "m") for i, t in rows], "doc_id long, text string, masked string")
+    docs.write.parquet(f"{corpus}/shared.parquet")
+    docs = spark.read.parquet(f"{corpus}/shared.parquet")
+    kept = dict(STAGES)["near duplicates"](spark, docs, corpus)
+    assert sorted(r.text or "" for r in kept.collect()) == sorted([*texts, "", ""])
+    assert dict(STAGES)["personal data"](spark, kept, corpus).columns == docs.columns
+
+
+def test_short_benchmark_items_need_a_share_of_the_document(spark, corpus):
+    spark.createDataFrame([(1, "Yes"), (2, None)], "item_id long, text string").write.mode("overwrite").parquet(f"{corpus}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "yes"), (2, "I said yes to a walk by the river"), (3, "no")], "doc_id long, text string")
+    assert {r.doc_id for r in dict(STAGES)["benchmark passages"](spark, docs, corpus).collect()} == {2, 3}
+
+
 def test_whole_run(spark, corpus):
     rows = {r.doc_id: r.ids for r in run(spark, corpus).collect()}
     assert len(rows) == 63 and rows[205] == [] and len(rows[0]) > 40

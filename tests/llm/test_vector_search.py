@@ -46,6 +46,12 @@ def test_copies_ties_and_unusable_vectors(spark):
     assert {q: [i for _, i in r] for q, r in found.items()} == {q: [i for _, i in r] for q, r in want.items()}
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(1, [1.0, 2.0], 0, "")] * 12 + [(i, [1.0, 2.0 + i], 0, "") for i in range(2, 8)]
+    want = brute({i: np.array(v) for i, v, _, _ in rows}, range(1, 8), 5)
+    assert searched(spark, rows, "true", 5) == want
+
+
 def test_few_and_no_rows(spark):
     assert searched(spark, [(1, [1.0, 2.0], 0, ""), (2, [1.0, 3.0], 0, "")], "true", 5) == {1: [(1.0, 2)], 2: [(1.0, 1)]}
     assert searched(spark, [], "true", 5) == {}
