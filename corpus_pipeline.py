@@ -6,7 +6,7 @@ then near copies, then documents with benchmark passages; personal data are
 masked in the rest, which is encoded at last.
 
 Stages pass each row along as a whole, so repeated and missing ids keep their
-rows. Only near copies are dropped by id.
+rows, and of near copies one row stays, whatever their ids are.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from barline.llm import byte_bpe, decontamination, near_dedup, personal_data, toxicity
 from barline.session import work_dir
 
+#: Words of a benchmark passage, and the share of a document that shorter matches must make up to count.
+PASSAGE_WORDS, SHORT_SHARE = 10, 0.5
+
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """Each row in one column, ``row``, beside its text."""
@@ -32,25 +35,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group linked by runs of five words."""
-    groups = near_dedup.near_duplicates(docs, length=5, percent=80)
-    copies = groups.where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One document, the first, of each group linked by runs of five words.
+
+    Rows are numbered in the order of their files, which are the same each time.
+    """
+    numbered = _whole_rows(docs).withColumn("number", F.monotonically_increasing_id())
+    groups = near_dedup.near_duplicates(numbered, length=5, percent=80, id_col="number")
+    copies = groups.where("not kept").select("number")
+    return numbered.join(copies, "number", "left_anti").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without any passage of a benchmark item."""
+    """Documents without any passage of a benchmark item.
+
+    Items too short for a passage, such as a single word, are found in many texts.
+    They and whatever else is found count only if they make up a share of the document.
+    """
     benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
     found = decontamination.find_matches(_whole_rows(docs), benchmark, id_col="row")
-    return found.where(F.size("matches") == 0).select("row.*")
+    passage = F.exists("matches", lambda m: m["end"] - m["start"] >= PASSAGE_WORDS)
+    most = decontamination.words_hit(F.col("matches")) >= SHORT_SHARE * F.col("n_words")
+    return found.where((F.size("matches") == 0) | ~(passage | most)).select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, personal data replaced by their kind, lengths adjusted."""
     found = personal_data.find_spans(_whole_rows(docs), id_col="row")
-    masked = found.select("row.*", personal_data.redacted(F.col("text"), F.col("spans")).alias("masked"))
+    masked = found.select("row", personal_data.redacted(F.col("text"), F.col("spans")).alias("masked"))
     changed = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
-    return masked.select(*(changed.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns))
+    return masked.select(*(changed.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
