@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ STRENGTH = 5.0
 SHARE = 0.5
 #: The token before and after each text. Keys of words are even, those of pairs odd.
 EDGE = np.uint64(2)
-PACKED = "part long, block long, ngram binary, target binary, background binary"
+PACKED = "part long, block long, length long, ngram binary, target binary, background binary"
 
 _SPACE, _WORD, _ALONE = 0, 1, 2
 
@@ -94,7 +95,10 @@ class Block:
     """Tokens of the documents of one block, and the distinct words and pairs among them."""
 
     def __init__(self, group: pa.Table):
-        texts = pa.concat_arrays([*group["text"].chunks, pa.array([], group["text"].type)])
+        named = group["named"].to_numpy()
+        targets, self.rows = group.filter(pa.array(named))["id"], group.filter(pa.array(~named))
+        self.wanted = pc.is_in(self.rows["id"], value_set=targets.combine_chunks(), skip_nulls=True).to_numpy()
+        texts = pa.concat_arrays([*self.rows["text"].chunks, pa.array([], group["text"].type)])
         key, self.edges = column_tokens(texts)
         self.size = np.diff(self.edges)
         # Every document ends with an edge of its own; the one before its first word belongs to it too.
@@ -118,66 +122,87 @@ class Block:
 
 
 def _small(n: np.ndarray) -> bytes:
-    """Counts in as few bytes each as the greatest needs."""
-    return n.astype(np.min_scalar_type(int(n.max(initial=0)))).tobytes()
+    """Whole numbers in as few bytes each as the greatest needs: all last bytes, then all before them, and so on.
 
+    Upper bytes are mostly zero and next to each other take hardly any space once compressed.
+    """
+    n = n.astype(np.min_scalar_type(int(n.max(initial=0))))
+    return n.view(np.uint8).reshape(len(n), -1).T.tobytes()
+
+
+def _numbers(data: bytes, length: int) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(-1, length)
+    return np.ascontiguousarray(planes.T).view(f"u{len(planes)}").ravel().astype(np.int64)
 
-def _counts(data: bytes, length: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // max(length, 1) or 1}").astype(np.int64)
 
+def _within(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The 40 bits after those that name a range. Ranges grow in number with the corpus, so few keys in one agree in them."""
+    return (keys << np.uint64(bits)) >> np.uint64(24)
 
-def score_documents(docs: DataFrame, target: str = "target", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def score_documents(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Losses per token under both models, in nats, and their difference.
 
-    ``target`` names a boolean column that marks the target documents; null counts
-    as false. Returns the id column, ``n_tokens`` (words, signs and the end),
-    ``target_loss``, ``background_loss`` and ``loss_difference``. A null text is
-    empty: its only token is the end. Repeated rows are documents of their own.
+    ``targets`` has the ids of the target documents in the same id column. Returns
+    the id column, ``n_tokens`` (words, signs and the end), ``target_loss``,
+    ``background_loss`` and ``loss_difference``. A null text is empty: its only
+    token is the end. Repeated rows are documents of their own; a row without id
+    is no target.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     bits = int(blocks).bit_length()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("wanted"))
-    placed = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition(blocks, "block")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    chosen = targets.select(F.col(id_col).alias("id")).where("id is not null").distinct()
+    # Targets travel to the blocks as rows of their own, so texts need no join.
+    both = rows.withColumn("named", F.lit(False)).unionByName(chosen.select("id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("named")))
+    key = F.coalesce(F.xxhash64("id") + F.when(F.col("id").isNotNull(), 0), F.xxhash64("text"))
+    placed = both.withColumn("block", F.pmod(key, F.lit(blocks))).repartition(blocks, "block")
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = np.diff(column_tokens(batch.column("text"))[1]) if len(batch) else np.zeros(0, np.int64)
-            wanted = batch.column("wanted").to_numpy(zero_copy_only=False).astype(bool)
-            yield pa.RecordBatch.from_arrays([pa.array([int(n[wanted].sum())]), pa.array([int(n.sum())])], names=["target", "background"])
+            if len(batch):
+                n = np.diff(column_tokens(batch.column("text"))[1])
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n)], names=["id", "n"])
 
-    totals = rows.mapInArrow(sizes, "target long, background long").agg(F.sum("target"), F.sum("background")).first()
-    totals = [t or 0 for t in totals]
+    kind = rows.schema["id"].dataType.simpleString()
+    tokens_of = rows.mapInArrow(sizes, f"id {kind}, n long").join(chosen.select("id", F.lit(1).alias("target")).hint("merge"), "id", "left")
+    totals = [t or 0 for t in tokens_of.agg(F.sum(F.col("n") * F.col("target")), F.sum("n")).first()]
 
     def ask(group: pa.Table) -> pa.Table:
         block, number = Block(group), group["block"][0].as_py()
-        wanted = group["wanted"].to_numpy().astype(bool)
-        counts = [block.counts(w) for w in (wanted, np.ones(len(wanted), bool))]
+        counts = [block.counts(w) for w in (block.wanted, np.ones(len(block.wanted), bool))]
         edges = np.searchsorted(block.ngram >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
-        parts = [(p, number, block.ngram[a:b].tobytes(), *(_small(c[a:b]) for c in counts)) for p, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+        parts = []
+        for part, (a, b) in enumerate(zip(edges, edges[1:])):
+            if b > a:
+                steps = np.diff(_within(block.ngram[a:b], bits), prepend=np.uint64(0))
+                parts.append((part, number, int(b - a), _small(steps), *(_small(c[a:b]) for c in counts)))
+        if not parts:
+            return pa.table([pa.array([], k) for k in (pa.int64(),) * 3 + (pa.binary(),) * 3], names=[c.split()[0] for c in PACKED.split(", ")])
         return pa.table([pa.array(c) for c in zip(*parts)], names=[c.split()[0] for c in PACKED.split(", ")])
 
     def answer(group: pa.Table) -> pa.Table:
-        ngrams = [np.frombuffer(v, np.uint64) for v in group["ngram"].to_pylist()]
+        lengths = group["length"].to_pylist()
+        ngrams = [np.cumsum(_numbers(v, n)) for v, n in zip(group["ngram"].to_pylist(), lengths)]
         _, place = np.unique(np.concatenate(ngrams), return_inverse=True)
         ends = np.cumsum([len(n) for n in ngrams])[:-1]
         columns = []
         for name in ("target", "background"):
-            own = np.concatenate([_counts(v, len(n)) for v, n in zip(group[name].to_pylist(), ngrams)])
+            own = np.concatenate([_numbers(v, n) for v, n in zip(group[name].to_pylist(), lengths)])
             total = np.bincount(place, own).astype(np.int64)
             columns.append(pa.array([_small(total[p]) for p in np.split(place, ends)]))
-        lengths = pa.array([len(n) for n in ngrams])
-        return pa.table([group["part"], group["block"], lengths, *columns], names=["part", "block", "length", "target", "background"])
+        return pa.table([group["part"], group["block"], group["length"], *columns], names=["part", "block", "length", "target", "background"])
 
     def score(group: pa.Table, known: pa.Table) -> pa.Table:
         block, known = Block(group), known.sort_by("part")
-        wanted = group["wanted"].to_numpy(zero_copy_only=False).astype(bool)[block.document]
+        wanted = block.wanted[block.document]
         lengths = known["length"].to_pylist()
         asked = ((block.first, block.last), (block.first, block.first), (block.pair, block.pair))
 
         def others(name: str, counted: np.ndarray) -> list[np.ndarray]:
             """Counts of each token's word, context and pair in all documents but its own."""
-            n = np.concatenate([np.zeros(0, np.int64), *(_counts(v, k) for v, k in zip(known[name].to_pylist(), lengths))])
+            n = np.concatenate([np.zeros(0, np.int64), *(_numbers(v, k) for v, k in zip(known[name].to_pylist(), lengths))])
             return [n[place] - counted * block.own(counts, place) for counts, place in asked]
 
         (word, context, pair), (found, near, both) = others("background", np.ones(len(wanted), bool)), others("target", wanted)
@@ -191,12 +216,11 @@ def score_documents(docs: DataFrame, target: str = "target", id_col: str = "doc_
             chance = SHARE * (pairs + words) / 2 + (1 - SHARE) * behind
             sums = np.append(0.0, np.cumsum(-np.log(chance)))
             losses.append(np.diff(sums[block.edges]) / block.size)
-        return pa.table([group["id"], block.size, *losses, losses[0] - losses[1]], names=names)
+        return pa.table([block.rows["id"], block.size, *losses, losses[0] - losses[1]], names=names)
 
     names = [id_col, "n_tokens", "target_loss", "background_loss", "loss_difference"]
     asked = placed.groupBy("block").applyInArrow(ask, PACKED)
     known = asked.groupBy("part").applyInArrow(answer, "part long, block long, length long, target binary, background binary")
-    kind = rows.schema["id"].dataType.simpleString()
     return placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, f"`{id_col}` {kind}, n_tokens long, target_loss double, background_loss double, loss_difference double"
     )
@@ -204,7 +228,4 @@ def score_documents(docs: DataFrame, target: str = "target", id_col: str = "doc_
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document scored against those that ``labels`` marks as good (quality 1)."""
-    good = labels.where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
-    # Labels grow with the corpus, so they are merged with it at every size rather than sent to all tasks.
-    marked = docs.select("doc_id", "text").join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left")
-    return score_documents(marked.withColumn("target", F.col("good_id").isNotNull()))
+    return score_documents(docs, labels.where("quality = 1"))

@@ -32,8 +32,9 @@ def test_held_out_documents_are_told_apart(documents):
     good = lambda: " ".join(rng.choice(["river", "stone", "meadow", "quiet", "über"], 30))
     bad = lambda: " ".join(rng.choice(["xq7", "zzk", "!!qj", "vvx"], 30))
     texts = [good() for _ in range(60)] + [bad() for _ in range(60)] + [None, "", "r" * 100_000]
-    docs = documents(texts).withColumn("target", F.col("doc_id") < 40)
-    rows = {r.doc_id: r for r in score_documents(docs).collect()}
+    docs = documents(texts)
+    targets = docs.where(F.col("doc_id") < 40)
+    rows = {r.doc_id: r for r in score_documents(docs, targets).collect()}
     assert len(rows) == len(texts)
     held_out = [rows[i].loss_difference for i in range(40, 60)]
     assert max(held_out) < min(rows[i].loss_difference for i in range(60, 120))
@@ -42,8 +43,9 @@ def test_held_out_documents_are_told_apart(documents):
 
 
 def test_empty_table(documents):
-    docs = documents([]).withColumn("target", F.lit(True))
-    assert score_documents(docs).count() == 0
+    docs = documents([])
+    targets = docs.where(F.lit(True))
+    assert score_documents(docs, targets).count() == 0
 
 
 def test_tokens_are_words_signs_and_characters_without_spaces():
@@ -55,8 +57,9 @@ def test_tokens_are_words_signs_and_characters_without_spaces():
 
 
 def test_different_letters_are_told_apart(documents):
-    docs = documents(["жар пар"] * 20 + ["вор бор"] * 20 + ["жар", "вор"]).withColumn("target", F.col("doc_id") < 20)
-    rows = {r.doc_id: r.loss_difference for r in score_documents(docs).collect()}
+    docs = documents(["жар пар"] * 20 + ["вор бор"] * 20 + ["жар", "вор"])
+    targets = docs.where(F.col("doc_id") < 20)
+    rows = {r.doc_id: r.loss_difference for r in score_documents(docs, targets).collect()}
     assert rows[40] < 0 < rows[41]
 
 
@@ -93,8 +96,9 @@ def test_losses_follow_the_counts_of_all_other_documents(documents, monkeypatch,
     rng = np.random.default_rng(3)
     texts = [" ".join(rng.choice(list("abcdefgh"), rng.integers(0, 12))) for _ in range(40)] + ["a b", "a b", None, "zz zz zz"]
     wanted = [i % 3 == 0 for i in range(len(texts))]
-    docs = documents(texts).withColumn("target", F.when(F.col("doc_id") % 3 == 0, True))
-    rows = {r.doc_id: (r.target_loss, r.background_loss) for r in score_documents(docs).collect()}
+    docs = documents(texts)
+    targets = docs.where("doc_id % 3 = 0")
+    rows = {r.doc_id: (r.target_loss, r.background_loss) for r in score_documents(docs, targets).collect()}
     assert np.allclose([rows[i] for i in range(len(texts))], direct(texts, wanted))
 
 
@@ -102,6 +106,7 @@ def test_counted_documents_have_no_advantage(documents):
     rng = np.random.default_rng(8)
     words = [f"w{i}" for i in range(2000)]
     texts = [" ".join(rng.choice(words, 40)) for _ in range(300)]
-    docs = documents(texts).withColumn("target", F.col("doc_id") < 150)
-    scores = score_documents(docs).toPandas().set_index("doc_id")["loss_difference"]
+    docs = documents(texts)
+    targets = docs.where(F.col("doc_id") < 150)
+    scores = score_documents(docs, targets).toPandas().set_index("doc_id")["loss_difference"]
     assert abs(scores[:150].mean() - scores[150:].mean()) < 0.05
