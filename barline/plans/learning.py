@@ -117,40 +117,3 @@ def model_save_reload(spark: SparkSession, source_dir: str, out_dir: str | None
         return reloaded.transform(model.transform(test)).drop(ML.FEATURES)
 
     return ML.each_group(rows, ["feed_id"], work_dir(spark, "fits"), run)
-
-
-def early_stopping_history(
-    spark: SparkSession, source_dir: str, rounds: int = 100, patience: int = 5, min_delta: float = 1e-5
-) -> DataFrame:
-    """Per-round training and validation loss of the boosted regressor, and the round early stopping keeps.
-
-    The last 10% of each feed's training rows validate. Training stops after
-    ``patience`` rounds without a validation gain above ``min_delta``; the
-    kept round is the best one seen until then.
-    """
-    rows = sentiment_holdout_rows(spark, source_dir)
-    n_train = SP.train_size(F.col("n"))
-    is_val = F.col("pos") >= F.floor(n_train * F.lit(0.9))
-    schema = "feed_id bigint, round int, train_loss double, validation_loss double, kept boolean, trained boolean"
-
-    def run(part: DataFrame, key: tuple) -> DataFrame:
-        if not key:
-            return spark.createDataFrame([], schema)
-        fit_rows, val_rows = part.filter(~is_val), part.filter(is_val)
-        model = ML.gradient_boosting().setMaxIter(rounds).fit(fit_rows)
-        train_loss = model.evaluateEachIteration(fit_rows, "squared")
-        val_loss = model.evaluateEachIteration(val_rows, "squared")
-        best, best_round, waited, stop = float("inf"), 0, 0, len(val_loss)
-        for i, v in enumerate(val_loss):
-            if v < best - min_delta:
-                best, best_round, waited = v, i, 0
-            else:
-                waited += 1
-                if waited >= patience:
-                    stop = i + 1
-                    break
-        losses = enumerate(zip(train_loss, val_loss))
-        out = [(key[0], i + 1, float(t), float(v), i == best_round, i < stop) for i, (t, v) in losses]
-        return spark.createDataFrame(out, schema).coalesce(1)
-
-    return ML.each_group(rows.filter(F.col("pos") < n_train), ["feed_id"], work_dir(spark, "fits"), run)
