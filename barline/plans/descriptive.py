@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barline.operators import catalog as C
 from barline.operators import correlation as R
+from barline.operators import leadlag as L
 from barline.operators import panel as P
 from barline.operators import quality as Q
 from barline.operators import series as S
@@ -235,6 +236,15 @@ def sentiment_weekly_shift_effect(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
+def lead_lag_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which series move before BTC does: correlations of hourly returns over all shifts up to a week."""
+    closes = common.closes(spark, source_dir)
+    returns = S.period_returns(closes, periods=(1,)).select("feed_id", "series", "ts", F.col("ret").alias("value"))
+    # A first row has no return but still counts as a row of its series.
+    rows = closes.select("feed_id", "series", "ts").join(returns, ["feed_id", "series", "ts"], "left")
+    return L.shifted_correlations(rows, TARGET_SERIES, [s for s in C.close_series() if s != TARGET_SERIES])
+
+
 # ---------------------------------------------------------------- chapter one
 
 

@@ -11,7 +11,7 @@ from barline.operators import indicators as I
 from barline.operators import quality as Q
 from barline.operators import trades as TR
 from barline.plans import common
-from barline.session import work_dir
+from barline.session import cut_lineage, work_dir
 from barline.sources.tables import merge_by_key, read_table, write_table
 
 
@@ -77,3 +77,25 @@ def indicator_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = common.indicator_feed(spark, source_dir)
     last = feed.agg(F.max("period_start")).first()[0]
     return I.point_in_time(feed, last)
+
+
+INDICATORS = ("funding_rate", "fear_gread_index", "google_trends_buy_crypto", "google_trends_bitcoin")
+
+
+def market_table_from_raw(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One hourly table out of raw prints, the catalog and publications.
+
+    Every hour of an instrument has its close, volume and asset group, and each
+    indicator as it was known by the end of that hour. A rerun replaces the table.
+    """
+    out_dir = out_dir or work_dir(spark, "market_table")
+    bars = cut_lineage(TR.align_to_grid(TR.hourly_bars(common.trades(spark, source_dir))))
+    feed = common.indicator_feed(spark, source_dir)
+    last = max((t for t in (bars.agg(F.max("hour")).first()[0], feed.agg(F.max("period_start")).first()[0]) if t), default=None)
+    known = I.point_in_time(feed, last).groupBy("hour").pivot("indicator", list(INDICATORS)).agg(F.first("value"))
+    groups = common.instruments(spark, source_dir).select("instrument_id", "asset_group").dropDuplicates(["instrument_id"])
+    merged = bars.join(groups, "instrument_id", "left").join(known, "hour", "left")
+    merged = merged.select("instrument_id", "hour", "asset_group", "close", "volume", "filled", *INDICATORS)
+    path = os.path.join(out_dir, "market")
+    write_table(merged, path)
+    return read_table(spark, path, merged.schema)
