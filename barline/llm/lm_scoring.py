@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from barline.llm.words import ALL_BYTES, chunks, pair_keys, span_keys, text_bytes
 
 #: Bytes of text that a block has about.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 #: Draws that each context adds from the distribution behind it.
 STRENGTH = 5.0
 #: Share of either model's pairs and words in its mixture with the shared one, which bounds what a single token can add.
@@ -112,13 +112,16 @@ class Block:
         used = chosen[self.document]
         return sum(np.bincount(p[used], minlength=len(self.ngram)) for p in (self.first, self.pair))
 
-    def own(self, place: np.ndarray, asked: np.ndarray) -> np.ndarray:
-        """For each token, how often its document holds what ``asked`` names, counted over ``place``."""
-        width = len(self.ngram)
-        held, n = np.unique(self.document * width + place, return_counts=True)
-        wanted = self.document * width + asked
-        at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
-        return np.where(held[at] == wanted, n[at], 0) if len(held) else wanted
+    def own(self) -> list[np.ndarray]:
+        """How often each token's document holds the word that follows it, the token itself, and both together."""
+        found = []
+        for place in (self.first, self.pair):
+            _, which, n = np.unique(self.document * len(self.ngram) + place, return_inverse=True, return_counts=True)
+            found.append(n[which])
+        # A document's last token is followed by the edge, of which it has one.
+        after = np.append(found[0][1:], 1) if len(found[0]) else found[0]
+        after[self.edges[1:] - 1] = 1
+        return [after, *found]
 
 
 def _small(n: np.ndarray) -> bytes:
@@ -197,13 +200,12 @@ def score_documents(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id",
     def score(group: pa.Table, known: pa.Table) -> pa.Table:
         block, known = Block(group), known.sort_by("part")
         wanted = block.wanted[block.document]
-        lengths = known["length"].to_pylist()
-        asked = ((block.first, block.last), (block.first, block.first), (block.pair, block.pair))
+        lengths, own = known["length"].to_pylist(), block.own()
 
         def others(name: str, counted: np.ndarray) -> list[np.ndarray]:
-            """Counts of each token's word, context and pair in all documents but its own."""
+            """Counts of each token's follower, of itself and of both together in all documents but its own."""
             n = np.concatenate([np.zeros(0, np.int64), *(_numbers(v, k) for v, k in zip(known[name].to_pylist(), lengths))])
-            return [n[place] - counted * block.own(counts, place) for counts, place in asked]
+            return [n[place] - counted * held for place, held in zip((block.last, block.first, block.pair), own)]
 
         (word, context, pair), (found, near, both) = others("background", np.ones(len(wanted), bool)), others("target", wanted)
         total = totals[1] - block.size[block.document]
