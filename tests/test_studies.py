@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barline.operators import forecasting as FC
 from barline.plans import market, studies
 
 
