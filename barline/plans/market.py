@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barline.operators import flow as FL
 from barline.operators import indicators as I
 from barline.operators import quality as Q
 from barline.operators import trades as TR
@@ -99,3 +100,19 @@ def market_table_from_raw(spark: SparkSession, source_dir: str, out_dir: str | N
     path = os.path.join(out_dir, "market")
     write_table(merged, path)
     return read_table(spark, path, merged.schema)
+
+
+def order_flow_study(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether buying pressure goes with price moves of the same hour or the day after; writes the hourly flow."""
+    path = os.path.join(out_dir or work_dir(spark, "order_flow"), "flow")
+    flow = FL.hourly_flow(TR.clean_prints(common.trades(spark, source_dir)))
+    write_table(flow, path)
+    flow = read_table(spark, path, flow.schema)
+    hours = TR.align_to_grid(flow).join(flow.select("instrument_id", "hour", "flow"), ["instrument_id", "hour"], "left")
+    return FL.flow_correlations(hours)
+
+
+def sentiment_event_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What traded prices did in the hour, day and week after a sentiment indicator was known to rise or fall."""
+    hours = cut_lineage(TR.align_to_grid(TR.hourly_bars(common.trades(spark, source_dir))).select("instrument_id", "hour", "close"))
+    return FL.changes_after(hours, FL.indicator_moves(indicator_point_in_time(spark, source_dir)))

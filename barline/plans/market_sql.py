@@ -90,3 +90,44 @@ ranked AS (
 )
 SELECT hour, indicator, period_start, value FROM ranked WHERE rn = 1
 """
+
+ORDER_FLOW_SQL = """
+WITH hours AS (""" + GRID_ALIGNMENT_SQL + """),
+prints AS (""" + CLEAN_PRINTS_SQL + """),
+flows AS (
+    SELECT instrument_id, date_trunc('hour', ts) AS hour,
+           coalesce(sum(qty) FILTER (side = 'buy'), 0) AS b, coalesce(sum(qty) FILTER (side = 'sell'), 0) AS s
+    FROM prints GROUP BY ALL
+),
+returns AS (
+    SELECT instrument_id, hour, close / lag(close) OVER (PARTITION BY instrument_id ORDER BY hour) - 1 AS ret FROM hours
+),
+pairs AS (
+    SELECT i.instrument_id, CAST(k.lag AS INTEGER) AS lag, (f.b - f.s) / nullif(f.b + f.s, 0) AS x, r.ret AS y
+    FROM (SELECT DISTINCT instrument_id FROM hours) i CROSS JOIN range(25) k(lag)
+    LEFT JOIN flows f ON f.instrument_id = i.instrument_id
+    LEFT JOIN returns r ON r.instrument_id = i.instrument_id AND r.hour = f.hour + k.lag * INTERVAL 1 HOUR
+),
+both_known AS (SELECT instrument_id, lag, CASE WHEN y IS NOT NULL THEN x END AS x, CASE WHEN x IS NOT NULL THEN y END AS y FROM pairs)
+SELECT instrument_id, lag, count(x) AS n, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r
+FROM both_known GROUP BY ALL
+"""
+
+SENTIMENT_EVENTS_SQL = """
+WITH hours AS (""" + GRID_ALIGNMENT_SQL + """),
+known AS (""" + INDICATOR_POINT_IN_TIME_SQL + """),
+moves AS (
+    SELECT b.indicator, b.hour, CASE WHEN b.value > a.value THEN 'up' ELSE 'down' END AS move
+    FROM known a JOIN known b ON a.indicator = b.indicator AND b.hour = a.hour + INTERVAL 1 HOUR AND a.value <> b.value
+),
+changes AS (
+    SELECT a.instrument_id, a.hour, CAST(k AS INTEGER) AS k, b.close / a.close - 1 AS change
+    FROM hours a CROSS JOIN (VALUES (1), (24), (168)) v(k)
+    JOIN hours b ON b.instrument_id = a.instrument_id AND b.hour = a.hour + k * INTERVAL 1 HOUR
+),
+usual AS (SELECT instrument_id, k, avg(change) AS mean_any FROM changes GROUP BY ALL)
+SELECT m.indicator, m.move, c.instrument_id, c.k, count(*) AS events, avg(c.change) AS mean_change,
+       avg(CASE WHEN c.change > 0 THEN 1.0 ELSE 0.0 END) AS rise_share, any_value(u.mean_any) AS mean_any
+FROM changes c JOIN moves m ON m.hour = c.hour JOIN usual u ON u.instrument_id = c.instrument_id AND u.k = c.k
+GROUP BY m.indicator, m.move, c.instrument_id, c.k
+"""
