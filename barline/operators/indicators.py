@@ -79,7 +79,8 @@ def point_in_time(feed: DataFrame, last_hour) -> DataFrame:
     )
     # One change point per indicator and hour, reduced map-side.
     changes = rows.groupBy("indicator", "t").agg(F.max("state").alias("state"))
-    firsts = changes.groupBy("indicator").agg(F.min("t").alias("__first"))
+    # An indicator first published after the last hour has no hour.
+    firsts = changes.groupBy("indicator").agg(F.min("t").alias("__first")).where(F.col("__first") <= F.lit(last_hour).cast("timestamp"))
     grid = firsts.select(
         "indicator",
         F.explode(

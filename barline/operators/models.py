@@ -40,14 +40,6 @@ def direction_classifier(label: str = "label", **params):
     return GBTClassifier(featuresCol=FEATURES, labelCol=label, **settings)
 
 
-def walk_forward_classifier(label: str = "label"):
-    """100 trees at rate 0.05, depth 5, 0.8 row and feature sampling, seed 42."""
-    return direction_classifier(
-        label, maxIter=100, stepSize=0.05, maxDepth=5, subsamplingRate=0.8,
-        featureSubsetStrategy="0.8", seed=42,
-    )
-
-
 def each_group(rows: DataFrame, groups: list[str], folder: str, run: Callable[[DataFrame, tuple], DataFrame]) -> DataFrame:
     """Apply ``run`` to the rows of each group and return all results as one table.
 

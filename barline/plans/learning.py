@@ -13,7 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barline.operators import boosting as BO
+from barline.operators import catalog as C
 from barline.operators import direction as DIR
+from barline.operators import forecasting as FC
 from barline.operators import models as ML
 from barline.operators import neighbours as KN
 from barline.operators import scaling as SC
@@ -56,32 +59,24 @@ def direction_classifier_holdout(spark: SparkSession, source_dir: str, out_dir:
     return calls
 
 
-def walk_forward_calls(spark: SparkSession, weekly: DataFrame, folds: DataFrame) -> DataFrame:
-    """Pooled test calls of a classifier refitted on every fitted fold."""
-    cols = ["trailing_return"] + PR.price_features()
-    flat = weekly.select(
-        "feed_id", "ts", "label", "trailing_return",
-        *[F.col("features")[i]["value"].alias(f) for i, f in enumerate(PR.price_features())],
-    )
-    rows = ML.assemble(SP.with_position(flat), cols).select("feed_id", "ts", "pos", "label", ML.FEATURES)
-    plan = F.broadcast(folds.filter("fitted").select("feed_id", "fold", "train_end", "test_start", "test_end"))
-    # Training rows of every fold and its test rows; the gap between them is left out.
-    dealt = rows.join(plan, "feed_id").withColumn("trains", F.col("pos") < F.col("train_end"))
-    dealt = dealt.filter("trains or (pos >= test_start and pos < test_end)")
-    dealt = dealt.select("feed_id", "fold", "ts", "label", "trains", ML.FEATURES)
-    scored = ML.fit_and_score(
-        dealt, ["feed_id", "fold"], F.col("trains"), lambda train: ML.walk_forward_classifier(), ["feed_id", "fold", "ts", "label"]
-    )
-    return scored.select(
-        "feed_id", "ts", F.col("fold").cast("int").alias("fold"), "label", F.col("prediction").cast("int").alias("prediction")
-    )
+def fold_calls(weekly: DataFrame, sets: dict[str, list[str]]) -> DataFrame:
+    """Test calls of classifiers refitted on every fitted fold, one for each set of features."""
+    names = ["trailing_return", *PR.price_features()]
+    x = F.concat(F.array("trailing_return"), F.transform("features", lambda f: f["value"]))
+    rows = FC.numbered(weekly.select("feed_id", "ts", "label", x.alias("x")))
+    return BO.walk_forward(rows, PR.weekly_folds(weekly), {name: [names.index(f) for f in own] for name, own in sets.items()})
+
+
+def walk_forward_calls(weekly: DataFrame) -> DataFrame:
+    """Pooled test calls from BTC's own trailing return and all other series."""
+    calls = fold_calls(weekly, {"all": ["trailing_return", *PR.price_features()]})
+    return calls.select("feed_id", "ts", "fold", "label", "prediction")
 
 
 def walk_forward_direction_backtest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly BTC direction backtest over purged walk-forward folds; writes calls and scores."""
     out_dir = out_dir or work_dir(spark, "walk_forward")
-    weekly = PR.weekly_direction(spark, source_dir)
-    calls = walk_forward_calls(spark, weekly, PR.weekly_folds(weekly))
+    calls = walk_forward_calls(cut_lineage(PR.weekly_direction(spark, source_dir)))
     path = os.path.join(out_dir, "calls")
     write_table(calls, path)
     calls = read_table(spark, path, calls.schema)
@@ -90,6 +85,21 @@ def walk_forward_direction_backtest(spark: SparkSession, source_dir: str, out_di
     return calls
 
 
+def direction_factor_study(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether coins, commodities, indices or sentiment improve weekly BTC calls over its own past.
+
+    The walk-forward backtest runs once for each group of series; every call is written with its set and fold.
+    """
+    own = ["trailing_return"]
+    sets = {"own": own, "all": [*own, *PR.price_features()]}
+    for series in C.close_series():
+        if series != PR.TARGET:
+            sets.setdefault(C.group_of(series), list(own)).append(C.column_name(series))
+    path = os.path.join(out_dir or work_dir(spark, "direction_factors"), "calls")
+    write_table(fold_calls(cut_lineage(PR.weekly_direction(spark, source_dir)), sets), path)
+    return BO.factor_scores(read_table(spark, path, BO.CALLS))
+
+
 def model_save_reload(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the boosted regressor per feed, save it with its history, load the copy and score the holdout with both.
 

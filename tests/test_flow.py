@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from barline.operators import flow as FL
+from barline.operators import indicators as I
 
 
 def hour(i):
@@ -43,3 +44,10 @@ def test_only_altered_values_are_moves(spark):
         ("up", 2): (1, 0.5, 1.0, pytest.approx((1 + 2 + 0.5 + 1) / 4)),
         ("down", 1): (1, 1.0, 1.0, pytest.approx(0.5)),
     }
+
+
+def test_values_published_after_the_last_hour_are_never_known(spark):
+    rows = [(1, "a", hour(0), "3", hour(1), 0), (2, "a", hour(2), "4", hour(9), 0), (3, "b", hour(2), "5", hour(9), 0)]
+    feed = spark.createDataFrame(rows, "obs_id long, indicator string, period_start timestamp, value_raw string, published_at timestamp, revision int")
+    found = sorted(tuple(r) for r in I.point_in_time(feed, hour(2)).select("indicator", "hour", "value").collect())
+    assert found == [("a", hour(1), 3.0), ("a", hour(2), 3.0)]
