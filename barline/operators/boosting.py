@@ -44,24 +44,28 @@ def _leaves(bins: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> np
 
 def _tree(bins: np.ndarray, slope: np.ndarray, curve: np.ndarray, used: np.ndarray, depth: int) -> tuple[list, np.ndarray]:
     """Splits of every level, and leaf values: one Newton step each, damped by one unit of curvature."""
-    n, width = bins.shape
-    cells = bins + np.arange(width) * BINS
-    slopes, curves = np.repeat(slope, width), np.repeat(curve, width)
-    node, levels = np.zeros(n, np.int64), []
+    places = np.flatnonzero(used)
+    columns = np.ascontiguousarray(bins[:, places].T)
+    node, levels = np.zeros(len(bins), np.int64), []
     for level in range(depth):
         size = 1 << level
-        at = (node[:, None] * (width * BINS) + cells).ravel()
-        g, h, count = (np.bincount(at, w, size * width * BINS).reshape(size, width, BINS).cumsum(axis=2) for w in (slopes, curves, None))
+        # One feature after the other, as its rows then stay in the processor's cache.
+        sums = np.empty((3, len(places), size * BINS))
+        for i, column in enumerate(columns):
+            at = node * BINS + column
+            for part, w in zip(sums, (slope, curve, None)):
+                part[i] = np.bincount(at, w, size * BINS)
+        g, h, count = sums.reshape(3, len(places), size, BINS).transpose(0, 2, 1, 3).cumsum(axis=3)
         gt, ht, total = g[..., -1:], h[..., -1:], count[..., -1:]
         gain = g**2 / (h + 1) + (gt - g) ** 2 / (ht - h + 1) - gt**2 / (ht + 1)
-        allowed = (count >= LEAST_LEAF) & (total - count >= LEAST_LEAF) & used[:, None]
+        allowed = (count >= LEAST_LEAF) & (total - count >= LEAST_LEAF)
         gain = np.where(allowed, gain, 0.0).reshape(size, -1)
         best = gain.argmax(axis=1)
         # A node without a useful split sends all its rows left.
         splits = gain[np.arange(size), best] > 1e-9
-        feature, cut = best // BINS, np.where(splits, best % BINS, BINS)
+        feature, cut = places[best // BINS], np.where(splits, best % BINS, BINS)
         levels.append((feature, cut))
-        node = 2 * node + (bins[np.arange(n), feature[node]] > cut[node])
+        node = 2 * node + (bins[np.arange(len(bins)), feature[node]] > cut[node])
     size = 1 << depth
     return levels, -np.bincount(node, slope, size) / (np.bincount(node, curve, size) + 1)
 
