@@ -94,12 +94,12 @@ def chances(model: Booster, x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-sum((leaf[_leaves(bins, levels)] for levels, leaf in model.trees), np.full(len(x), model.base))))
 
 
-def walk_forward(rows: DataFrame, folds: DataFrame, sets: dict[str, list[int]]) -> DataFrame:
+def walk_forward(rows: DataFrame, folds: DataFrame, sets: dict[str, list[int]], **settings: float) -> DataFrame:
     """Calls for the test rows of every fitted fold, from models that see the fold's training rows only.
 
     ``rows`` has feed_id, ts, pos, label and x; ``sets`` names the places in ``x``
-    that a model may use, and each set has models of its own. Returns (feed_id,
-    feature_set, fold, ts, label, score, prediction), score being the chance of label 1.
+    that a model may use, and each set has models of its own, fitted by ``fit_calls``
+    under the ``settings``. Returns (feed_id, feature_set, fold, ts, label, score, prediction), score being the chance of label 1.
     """
     part = F.floor(F.col("fold") / FOLDS_PER_TASK).alias("part")
     plan = folds.where("fitted").select("feed_id", part, "fold", "train_end", "test_start", "test_end")
@@ -113,7 +113,7 @@ def walk_forward(rows: DataFrame, folds: DataFrame, sets: dict[str, list[int]])
         for fold in wanted.sort_values("fold").itertuples() if len(own) else ():
             train, test = pos < fold.train_end, (pos >= fold.test_start) & (pos < fold.test_end)
             for name, places in sets.items():
-                score = chances(fit_calls(x[train][:, places], y[train]), x[test][:, places])
+                score = chances(fit_calls(x[train][:, places], y[train], **settings), x[test][:, places])
                 calls = own.loc[test, ["feed_id", "ts", "label"]]
                 out.append(calls.assign(feature_set=name, fold=fold.fold, score=score, prediction=(score >= 0.5).astype(int)))
         columns = [c.split()[0] for c in CALLS.split(", ")]

@@ -47,11 +47,13 @@ def knn_regression(spark: SparkSession, source_dir: str) -> DataFrame:
 def direction_classifier_holdout(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Boosted classifier on the first 80% of the daily up/down rows; calls on the rest."""
     out_dir = out_dir or work_dir(spark, "direction_holdout")
-    daily = SP.with_position(PR.daily_direction(spark, source_dir))
-    rows = ML.assemble(daily, ["trailing_return"])
-    is_train = F.col("pos") < SP.train_size(F.col("n"))
-    scored = ML.fit_and_score(rows, ["feed_id"], is_train, lambda train: ML.direction_classifier(), ["feed_id", "ts", "label"])
-    calls = scored.select("feed_id", "ts", "label", F.col("prediction").cast("int").alias("prediction"))
+    daily = cut_lineage(PR.daily_direction(spark, source_dir))
+    rows = FC.numbered(daily.select("feed_id", "ts", "label", F.array("trailing_return").alias("x")))
+    size = SP.train_size(F.col("n"))
+    split = daily.groupBy("feed_id").agg(F.count("*").alias("n")).select(
+        "feed_id", F.lit(0).alias("fold"), size.alias("train_end"), size.alias("test_start"), F.col("n").alias("test_end"), (size > 0).alias("fitted")
+    )
+    calls = BO.walk_forward(rows, split, {"own": [0]}, rate=0.1, share=1.0).select("feed_id", "ts", "label", "prediction")
     path = os.path.join(out_dir, "calls")
     write_table(calls, path)
     calls = read_table(spark, path, calls.schema)

@@ -102,3 +102,12 @@ def test_scores_of_one_label_have_no_balance(spark):
     calls = [(1, "own", 0, dt.datetime(2024, 1, 1, h), 1, 0.9, int(h > 0)) for h in range(4)]
     found = BO.factor_scores(spark.createDataFrame(calls, BO.CALLS)).first()
     assert tuple(found) == (1, "own", 4, 4, 3, 0, 0.75, None)
+
+
+def test_one_split_is_called_by_a_model_with_the_wanted_settings(weeks):
+    rows = weeks().where("feed_id = 2")
+    split = rows.sparkSession.createDataFrame([(2, 0, 500, 500, 700, True)], "feed_id long, fold int, train_end long, test_start long, test_end long, fitted boolean")
+    calls = BO.walk_forward(rows, split, {"own": [0]}, rate=0.1, share=1.0).orderBy("ts").toPandas()
+    own = rows.orderBy("pos").toPandas()
+    x, y = np.stack(own["x"])[:, :1], own["label"].to_numpy(float)
+    assert np.array_equal(calls["score"], BO.chances(BO.fit_calls(x[:500], y[:500], rate=0.1, share=1.0), x[500:]))
