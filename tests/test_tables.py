@@ -1,6 +1,7 @@
 """Versioned tables: replaced partitions, repeated merges and writes that stop halfway."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from barline.sources import tables as T
 
@@ -52,3 +53,21 @@ def test_whole_and_empty_tables(spark, rows, tmp_path):
     assert content(spark, path) == [(2, 0, None)]
     T.write_table(rows((2, 0, None)).limit(0), path)
     assert T.table_exists(spark, path) and content(spark, path) == []
+
+
+def test_a_merge_deals_its_rows_evenly_over_tasks(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    hours = lambda lo, hi, value: spark.range(lo, hi).selectExpr("1L feed", "int(id) hour", f"double({value}) value")
+    T.write_table(hours(0, 3000, 1).unionByName(hours(0, 1, 1)), path, ["feed"])
+    monkeypatch.setattr(T, "MERGED_ROWS", 500)
+    sizes, write = [], T.write_table
+
+    def watched(df, *args):
+        sizes.extend(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+        write(df, *args)
+
+    monkeypatch.setattr(T, "write_table", watched)
+    T.merge_by_key(spark, hours(2000, 4000, 2).unionByName(hours(3999, 4000, 2)), path, ["feed", "hour"], ["feed"], DDL)
+    # Rows whose key is not sent again stay as they are, the repeated hour too.
+    assert content(spark, path) == sorted([(1, 0, 1.0)] + [(1, h, 1.0 if h < 2000 else 2.0) for h in range(4000)])
+    assert max(sizes) < 1000
